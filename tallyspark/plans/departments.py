@@ -80,3 +80,11 @@ def register_parquet_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
     return it read back; names, order and text types survive."""
     path = scratch_path(spark, "register-parquet")
     return write_and_read_back(spark, _register(spark, tables_dir), path)
+
+
+def validated_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every register row with ``valid`` and ``reason``, after writing accepted
+    and quarantined rows to separate folders under the checkpoint root."""
+    from tallyspark.jobs.register_ingest import ingest_register
+
+    return ingest_register(spark, _register(spark, tables_dir), scratch_path(spark, "ingest"))

@@ -60,3 +60,12 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_top_words(_lines(spark, tables_dir))
+
+
+def daily_merged_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, count, last_day`` after merging every arrival day, one day at a
+    time, into a cumulative table under the checkpoint root."""
+    from tallyspark.jobs.daily_merge import merge_days
+    from tallyspark.session import scratch_path
+
+    return merge_days(spark, _lines(spark, tables_dir), scratch_path(spark, "daily-merge"))

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "tallyspark", master: str | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution on.
+    """Create (or reuse) a session with adaptive execution on, UTC session
+    time and the RocksDB state store for streaming state.
 
     The master is left to ``spark-submit`` unless given explicitly.
     """
@@ -18,6 +19,10 @@ def build_session(app_name: str = "tallyspark", master: str | None = None) -> Sp
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)
