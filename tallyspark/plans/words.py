@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import sketches
 from tallyspark.operators import wordcount as wc
-from tallyspark.plans.tables import table
+from tallyspark.plans.tables import spread, table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "book_lines")
+    return spread(table(spark, tables_dir, "book_lines"))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
