@@ -29,7 +29,15 @@ _SIDES = "__sides"
 _SIDE = "__side"
 
 
+_NUMERIC = (
+    T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType,
+)
+
+
 def _check_columns(actual: DataFrame, expected: DataFrame) -> list[str]:
+    """Column names in name order, after checking both tables can be compared:
+    the same names, no maps, and the same type per name (numbers may differ in
+    width and are widened)."""
     a_cols, e_cols = set(actual.columns), set(expected.columns)
     if len(a_cols) != len(actual.columns) or len(e_cols) != len(expected.columns):
         raise ValueError("duplicate column names")
@@ -44,6 +52,15 @@ def _check_columns(actual: DataFrame, expected: DataFrame) -> list[str]:
                 raise ValueError(f"map column {field.name!r} cannot be compared")
             if field.name.startswith("__"):
                 raise ValueError(f"column name {field.name!r} is reserved")
+    e_types = {f.name: f.dataType for f in expected.schema.fields}
+    for field in actual.schema.fields:
+        other = e_types[field.name]
+        both_numeric = isinstance(field.dataType, _NUMERIC) and isinstance(other, _NUMERIC)
+        if field.dataType != other and not both_numeric:
+            raise ValueError(
+                f"column {field.name!r} is {field.dataType.simpleString()} in actual "
+                f"but {other.simpleString()} in expected"
+            )
     return sorted(a_cols)
 
 
@@ -72,6 +89,8 @@ def table_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
     on one side only: ``unexpected`` (actual only) or ``missing`` (expected
     only). No rows means the tables are equal as sets."""
     p, cols = presence(actual, expected)
+    if "side" in cols:
+        raise ValueError("an input column named 'side' would clash with the output column")
     side = F.when(F.col(_SIDES) == ACTUAL, F.lit("unexpected")).otherwise(F.lit("missing"))
     return p.where(F.col(_SIDES) != ACTUAL | EXPECTED).select(side.alias("side"), *cols)
 

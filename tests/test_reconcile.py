@@ -62,6 +62,13 @@ def test_mismatched_columns_are_rejected(spark):
     m = spark.createDataFrame([(1, {"k": 1})], "id long, m map<string,int>")
     with pytest.raises(ValueError):
         rc.table_diff(m, m)
+    text = spark.createDataFrame([("2A",)], "v string")
+    number = spark.createDataFrame([(2,)], "v int")
+    with pytest.raises(ValueError):
+        rc.table_diff(text, number)
+    sided = spark.createDataFrame([("x",)], "side string")
+    with pytest.raises(ValueError):
+        rc.table_diff(sided, sided)
 
 
 def test_int_and_long_compare_equal(spark):
