@@ -8,24 +8,34 @@ after a failure rewrites the same folder with the same rows, so nothing is
 lost or counted twice, and the query checkpoint records how far the stream
 got. ``read_current`` returns the table as of the last committed batch: the
 latest row per key.
+
+Every ``compact_every`` batches the sink also folds the log into a snapshot,
+``_snapshots/upto=<n>`` (folders starting with ``_`` are invisible to readers
+of the log itself). A reader then combines the newest snapshot with the
+batches after it, so the cost of a read stays bounded however long the
+stream runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class ChangelogSink:
-    """``foreachBatch`` function writing each batch's updated rows."""
+def _snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}/_snapshots"
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The batch id of the newest snapshot, or None before the first one."""
+    try:
+        snapshots = spark.read.parquet(_snapshot_root(path))
+    except AnalysisException:
+        return None
+    return snapshots.agg(F.max("upto")).collect()[0][0]
 
 
 def read_current(
@@ -36,8 +46,38 @@ def read_current(
     Keys may be null; a null key is a key of its own. ``max_by`` is a partial
     aggregate, so a key updated in very many batches is combined map-side.
     """
-    log = spark.read.parquet(path)
+    log = spark.read.parquet(path).select(*keys, *values, "batch_id")
+    upto = latest_snapshot(spark, path)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{_snapshot_root(path)}/upto={upto}")
+        log = log.where(F.col("batch_id") > upto).unionByName(
+            snapshot.select(*keys, *values, F.lit(upto).cast("int").alias("batch_id"))
+        )
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("__latest")
     )
     return latest.select(*keys, *[F.col(f"__latest.{v}").alias(v) for v in values])
+
+
+class ChangelogSink:
+    """``foreachBatch`` function writing each batch's updated rows, and a
+    snapshot of the whole table every ``compact_every`` batches."""
+
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        values: Sequence[str],
+        compact_every: int = 50,
+    ):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.values = list(values)
+        self.compact_every = compact_every
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = batch.sparkSession
+            current = read_current(spark, self.path, self.keys, self.values)
+            current.write.mode("overwrite").parquet(f"{_snapshot_root(self.path)}/upto={batch_id}")

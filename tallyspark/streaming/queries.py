@@ -2,8 +2,9 @@
 
 Each ``start_*`` function starts a query and returns its handle; the caller
 picks the trigger (``available_now=True`` processes what has arrived and
-stops, as a scheduled run would). Progress lives in ``checkpoint_dir``, so a
-stopped query restarted with the same folders resumes where it left off.
+stops, as a scheduled run would; ``every="1 minute"`` keeps it running).
+Progress lives in ``checkpoint_dir``, so a stopped query restarted with the
+same folders resumes where it left off.
 
 State: the running aggregates are kept in Spark's state store, one entry per
 key (word, window and word, or region). For large key sets use the RocksDB
@@ -33,18 +34,27 @@ def _start(
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool,
-    name: str | None,
+    keys: list[str],
+    values: list[str],
+    compact_every: int = 50,
+    every: str | None = None,
 ) -> StreamingQuery:
     writer = (
         result.writeStream.outputMode("update")
-        .foreachBatch(ChangelogSink(output_dir))
+        .foreachBatch(ChangelogSink(output_dir, keys, values, compact_every))
         .option("checkpointLocation", checkpoint_dir)
     )
-    if name:
-        writer = writer.queryName(name)
+    return _trigger(writer, available_now, every).start()
+
+
+def _trigger(writer, available_now: bool, every: str | None):
+    """``every`` (e.g. "1 minute") keeps the query running on a processing-time
+    trigger; otherwise ``available_now`` processes what has arrived and stops."""
+    if every:
+        return writer.trigger(processingTime=every)
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        return writer.trigger(availableNow=True)
+    return writer
 
 
 def running_word_counts(lines: DataFrame) -> DataFrame:
@@ -74,10 +84,15 @@ def start_word_count_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Running word count over the lines arriving in ``source_dir``."""
     lines = line_stream(spark, source_dir, max_files_per_trigger)
-    return _start(running_word_counts(lines), output_dir, checkpoint_dir, available_now, None)
+    return _start(
+        running_word_counts(lines), output_dir, checkpoint_dir, available_now,
+        WORD_KEYS, WORD_VALUES, compact_every, every,
+    )
 
 
 def word_count_table(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -91,6 +106,8 @@ def start_windowed_word_count_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Hourly word counts by writing time; late lines update their own hour.
 
@@ -98,7 +115,10 @@ def start_windowed_word_count_stream(
     price is that every (hour, word) entry stays in the state store.
     """
     lines = line_stream(spark, source_dir, max_files_per_trigger)
-    return _start(hourly_word_counts(lines), output_dir, checkpoint_dir, available_now, None)
+    return _start(
+        hourly_word_counts(lines), output_dir, checkpoint_dir, available_now,
+        WINDOW_KEYS, WINDOW_VALUES, compact_every, every,
+    )
 
 
 def windowed_word_count_table(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -114,6 +134,7 @@ def start_watermarked_word_count_stream(
     lateness: str = "2 hours",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Hourly word counts emitted once, when the watermark closes the hour.
 
@@ -133,9 +154,7 @@ def start_watermarked_word_count_stream(
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _trigger(writer, available_now, every).start()
 
 
 def closed_hour_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -157,10 +176,15 @@ def start_region_average_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Regional mean department numbers over register rows as they arrive."""
     records = register_stream(spark, source_dir, max_files_per_trigger)
-    return _start(running_region_average(records), output_dir, checkpoint_dir, available_now, None)
+    return _start(
+        running_region_average(records), output_dir, checkpoint_dir, available_now,
+        REGION_KEYS, REGION_VALUES, compact_every, every,
+    )
 
 
 def region_average_table(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -82,3 +82,27 @@ def test_region_average_stream_equals_batch(spark, scratch):
     _run(sq.start_region_average_stream(spark, src, out, ckpt))
     batch = region_average(spark.createDataFrame(first + second, REGISTER_SCHEMA))
     assertDataFrameEqual(sq.region_average_table(spark, out), batch)
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    rows = []
+    for i in range(5):
+        batch = [_line(10 * i + j, f"w{j} w{i} common", T0, T0) for j in range(3)]
+        rows += batch
+        _deliver(spark, batch, src, LINE_SCHEMA)
+        _run(sq.start_word_count_stream(spark, src, out, ckpt, compact_every=2))
+    assert os.path.isdir(os.path.join(out, "_snapshots"))
+    batch = wc.word_count(spark.createDataFrame(rows, LINE_SCHEMA))
+    assertDataFrameEqual(sq.word_count_table(spark, out), batch)
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    _deliver(spark, [_line(1, "a b a", T0, T0)], src, LINE_SCHEMA)
+    query = sq.start_word_count_stream(spark, src, out, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.word: r["count"] for r in sq.word_count_table(spark, out).collect()} == {"a": 2, "b": 1}
