@@ -37,5 +37,13 @@ def words(c: str | Column) -> Column:
 
 
 def word_count_of(c: str | Column) -> Column:
-    """Number of words in a line (0 for empty or all-whitespace lines)."""
-    return F.size(words(c))
+    """Number of words in a line (0 for empty or all-whitespace lines).
+
+    Counted from the plain split, whose only empty pieces are the first and
+    the last, so the expression stays inside generated code.
+    """
+    pieces = split_on_whitespace(c)
+    n = F.size(pieces)
+    leading = F.when(F.element_at(pieces, 1) == "", 1).otherwise(0)
+    trailing = F.when((n > 1) & (F.element_at(pieces, -1) == ""), 1).otherwise(0)
+    return F.when(_col(c).isNull(), F.lit(0)).otherwise(n - leading - trailing)

@@ -31,14 +31,23 @@ def approx_distinct_words(df: DataFrame, text: str = "value", rsd: float = 0.01)
     )
 
 
-def _misra_gries(k: int):
+def _misra_gries(k: int, spares: int):
     """The per-task summariser, self-contained so that it pickles by value and
-    needs only pandas on the executors."""
+    needs only pandas on the executors.
+
+    Besides its at most ``k`` counters a task also emits up to ``spares``
+    other words it saw, with estimate 0. A word missing from every summary
+    occurs at most N/(k+1) times, so 0 is a valid estimate for it, and the
+    spares let a top-n be filled even when fewer than n counters survive.
+    """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        seen: list[str] = []
         for batch in batches:
             counts = batch["word"].value_counts()
+            if len(seen) < spares:
+                seen.extend(counts.index[: spares - len(seen)].tolist())
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > k:
                 # Misra-Gries reduction: subtract the (k+1)-th largest counter
@@ -46,18 +55,23 @@ def _misra_gries(k: int):
                 threshold = summary.nlargest(k + 1).iloc[-1]
                 summary = summary - threshold
                 summary = summary[summary > 0]
-        yield pd.DataFrame({"word": summary.index.astype(object), "est_count": summary.values})
+        extra = [w for w in seen if w not in summary.index]
+        words = list(summary.index) + extra
+        estimates = list(summary.values) + [0] * len(extra)
+        yield pd.DataFrame({"word": pd.Series(words, dtype=object), "est_count": pd.Series(estimates, dtype="int64")})
 
     return summarise
 
 
-def frequent_word_summary(df: DataFrame, text: str = "value", k: int = 2000) -> DataFrame:
+def frequent_word_summary(
+    df: DataFrame, text: str = "value", k: int = 2000, spares: int = 0
+) -> DataFrame:
     """Per-word estimates from summed per-task Misra-Gries summaries.
 
     An estimate is never above the true count and at most N/(k+1) below it.
     """
     occ = word_occurrences(df, text)
-    summaries = occ.mapInPandas(_misra_gries(k), schema="word string, est_count long")
+    summaries = occ.mapInPandas(_misra_gries(k, spares), schema="word string, est_count long")
     return summaries.groupBy("word").agg(F.sum("est_count").cast("long").alias("count"))
 
 
@@ -66,7 +80,8 @@ def approx_top_words(df: DataFrame, text: str = "value", n: int = 20, k: int = 2
 
     With ``k`` counters per task every estimate is within N/(k+1) of the true
     count, so any word whose count beats the n-th largest by more than
-    2N/(k+1) is in the result.
+    2N/(k+1) is in the result. The result has n rows whenever the text has n
+    distinct words.
     """
-    ranked = top_words(frequent_word_summary(df, text, k), n)
+    ranked = top_words(frequent_word_summary(df, text, k, spares=n), n)
     return ranked.select("word", F.col("count").alias("est_count"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.words import split_on_whitespace, words
+from tallyspark.functions.words import split_on_whitespace, word_count_of
 
 
 def word_occurrences(
@@ -82,7 +82,7 @@ def text_file_stats(df: DataFrame, file_col: str = "path", text: str = "value")
     file; both come out hash-partitioned by file, so the join needs no further
     shuffle.
     """
-    n_words = F.size(words(text))
+    n_words = word_count_of(text)
     per_file = df.groupBy(file_col).agg(
         F.count(F.lit(1)).cast("long").alias("n_lines"),
         F.sum(F.when(n_words == 0, 1).otherwise(0)).cast("long").alias("n_blank"),

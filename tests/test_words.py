@@ -125,3 +125,21 @@ def test_misra_gries_matches_a_python_replay(spark):
     for w, est in got.items():
         assert exact[w] - len(words) / 4 <= est <= exact[w]
     assert "a" in got
+
+
+def test_approx_top_words_fills_n_rows_on_flat_counts(spark):
+    # Every word occurs once, so every Misra-Gries counter is reduced away.
+    text = " ".join(f"w{i:04d}" for i in range(500))
+    df = spark.createDataFrame([(text,)], "value string").coalesce(1)
+    got = sketches.approx_top_words(df, n=20, k=10).collect()
+    assert len(got) == 20 and len({r.word for r in got}) == 20
+    assert all(0 <= r.est_count <= 1 for r in got)
+
+
+def test_word_count_of_matches_python(spark):
+    from tallyspark.functions.words import word_count_of
+
+    texts = ["", " ", " a ", "a", "a  b\t", "\tx\x0by\n", "a b", None]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    got = [r.n for r in df.select(word_count_of("value").alias("n")).collect()]
+    assert got == [len(python_words(t or "")) for t in texts]
