@@ -1,7 +1,9 @@
 """Approximate word statistics in bounded memory.
 
-* ``approx_distinct_words``: HyperLogLog++ (Spark's ``approx_count_distinct``),
-  whose per-task state is a fixed-size register array merged across tasks.
+* ``approx_distinct_words``: a HyperLogLog sketch (Spark's built-in Apache
+  DataSketches ``hll_sketch_agg``), whose per-task state is one fixed-size
+  binary sketch, merged across tasks. With ``lg_config_k=14`` the relative
+  standard error is about 0.8%.
 * ``approx_top_words``: Misra-Gries frequent-item summaries, one per task,
   added together. A summary with ``k`` counters under-counts any word by at
   most n/(k+1), where n is the number of words its task saw, so the sum of all
@@ -21,12 +23,17 @@ from pyspark.sql import functions as F
 from tallyspark.operators.wordcount import top_words, word_occurrences
 
 
-def approx_distinct_words(df: DataFrame, text: str = "value", rsd: float = 0.01) -> DataFrame:
-    """``n_words_approx`` (HyperLogLog++, relative standard deviation ``rsd``)
-    and the exact ``n_occurrences``."""
+def approx_distinct_words(df: DataFrame, text: str = "value", lg_config_k: int = 14) -> DataFrame:
+    """``n_words_approx`` (HyperLogLog with 2^lg_config_k buckets) and the
+    exact ``n_occurrences``.
+
+    The sketch is one binary value per task, so the partial aggregate stays
+    small; Spark's ``approx_count_distinct`` would carry over a thousand
+    buffer columns at a comparable accuracy.
+    """
     occ = word_occurrences(df, text)
     return occ.agg(
-        F.approx_count_distinct("word", rsd=rsd).cast("long").alias("n_words_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("long").alias("n_words_approx"),
         F.count(F.lit(1)).cast("long").alias("n_occurrences"),
     )
 
