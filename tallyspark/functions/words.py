@@ -36,14 +36,19 @@ def words(c: str | Column) -> Column:
     return F.filter(split_on_whitespace(c), lambda w: w != "")
 
 
-def word_count_of(c: str | Column) -> Column:
-    """Number of words in a line (0 for empty or all-whitespace lines).
+def words_in_pieces(pieces: str | Column) -> Column:
+    """Number of words in the result of ``split_on_whitespace``.
 
-    Counted from the plain split, whose only empty pieces are the first and
-    the last, so the expression stays inside generated code.
+    Only the first and the last piece can be empty, so the count is simple
+    arithmetic that stays inside generated code; a null split counts 0.
     """
-    pieces = split_on_whitespace(c)
-    n = F.size(pieces)
-    leading = F.when(F.element_at(pieces, 1) == "", 1).otherwise(0)
-    trailing = F.when((n > 1) & (F.element_at(pieces, -1) == ""), 1).otherwise(0)
-    return F.when(_col(c).isNull(), F.lit(0)).otherwise(n - leading - trailing)
+    p = _col(pieces)
+    n = F.size(p)
+    leading = F.when(F.element_at(p, 1) == "", 1).otherwise(0)
+    trailing = F.when((n > 1) & (F.element_at(p, -1) == ""), 1).otherwise(0)
+    return F.when(p.isNull(), F.lit(0)).otherwise(n - leading - trailing)
+
+
+def word_count_of(c: str | Column) -> Column:
+    """Number of words in a line (0 for empty, all-whitespace or null lines)."""
+    return words_in_pieces(split_on_whitespace(c))

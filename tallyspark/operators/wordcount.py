@@ -14,15 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.words import split_on_whitespace, word_count_of
+from tallyspark.functions.words import split_on_whitespace, words_in_pieces
 
 
 def word_occurrences(
     df: DataFrame, text: str = "value", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per word occurrence: ``keep`` columns plus ``word``."""
+    """One row per word occurrence: ``keep`` columns plus ``word``.
+
+    ``explode_outer`` rather than ``explode``: the plain generator makes the
+    optimiser add a "non-empty array" filter under it, which splits every line
+    a second time; the outer form's null rows are dropped by the same filter
+    that drops empty pieces.
+    """
     return (
-        df.select(*keep, F.explode(split_on_whitespace(text)).alias("word"))
+        df.select(*keep, F.explode_outer(split_on_whitespace(text)).alias("word"))
         .where(F.col("word") != "")
     )
 
@@ -33,12 +39,16 @@ def tokenize(df: DataFrame, text: str = "value", id_col: str = "line_id") -> Dat
     Runs of whitespace collapse, so only the first piece of the split can be an
     empty leading piece; positions shift down by one when it is.
     """
-    pieces = df.select(F.col(id_col), split_on_whitespace(text).alias("pieces"))
-    leading = F.element_at("pieces", 1) == ""
-    exploded = pieces.select(
+    split = df.select(F.col(id_col), split_on_whitespace(text).alias("pieces"))
+    # The shift is computed per line, below the generator, so the array is
+    # not carried along with every word it yields.
+    pieces = split.select(
         id_col,
-        F.when(leading, 0).otherwise(1).alias("shift"),
-        F.posexplode("pieces").alias("pos", "word"),
+        F.when(F.element_at("pieces", 1) == "", 0).otherwise(1).alias("shift"),
+        "pieces",
+    )
+    exploded = pieces.select(
+        id_col, "shift", F.posexplode_outer("pieces").alias("pos", "word")
     )
     return exploded.where(F.col("word") != "").select(
         id_col,
@@ -77,32 +87,41 @@ def word_file_frequency(df: DataFrame, file_col: str = "path", text: str = "valu
 def text_file_stats(df: DataFrame, file_col: str = "path", text: str = "value") -> DataFrame:
     """Per file: lines, blank lines, words, distinct words and characters.
 
-    Characters are Unicode code points, whitespace included. Line-level sums and
-    the distinct-word count are two aggregations keyed by file, joined on the
-    file; both come out hash-partitioned by file, so the join needs no further
-    shuffle.
+    Characters are Unicode code points, whitespace included. One pass: each
+    line becomes a null-word row carrying its line figures plus one row per
+    word, grouped by (file, word) and then by file. Both groupings combine
+    partially before their shuffle, so a file holding a large share of the
+    lines costs a few partial rows per task.
     """
-    n_words = word_count_of(text)
-    per_file = df.groupBy(file_col).agg(
-        F.count(F.lit(1)).cast("long").alias("n_lines"),
-        F.sum(F.when(n_words == 0, 1).otherwise(0)).cast("long").alias("n_blank"),
-        F.sum(n_words).cast("long").alias("n_words"),
-        F.sum(F.char_length(text)).cast("long").alias("n_chars"),
-    )
-    distinct_words = (
-        word_occurrences(df, text, keep=[file_col])
-        .groupBy(file_col, "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(file_col)
-        .agg(F.count(F.lit(1)).cast("long").alias("n_distinct_words"))
+    # Line figures are computed once per line, in projections below the
+    # generator, so that they are not re-evaluated for every word; the line
+    # is split once.
+    split = df.select(
+        file_col,
+        F.char_length(text).alias("__chars"),
+        split_on_whitespace(text).alias("__split"),
     )
-    return per_file.join(distinct_words, on=file_col, how="left").select(
+    lines = split.select(
         file_col,
-        "n_lines",
-        "n_blank",
-        "n_words",
-        F.coalesce("n_distinct_words", F.lit(0)).cast("long").alias("n_distinct_words"),
-        "n_chars",
+        "__chars",
+        F.when(words_in_pieces("__split") == 0, 1).otherwise(0).alias("__blank"),
+        F.concat(F.array(F.lit(None).cast("string")), F.col("__split")).alias("__pieces"),
+    )
+    rows = lines.select(
+        file_col, "__chars", "__blank", F.explode_outer("__pieces").alias("word")
+    ).where(F.col("word").isNull() | (F.col("word") != ""))
+    is_line = F.col("word").isNull()
+    per_word = rows.groupBy(file_col, "word").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum(F.when(is_line, F.col("__chars"))).alias("__chars"),
+        F.sum(F.when(is_line, F.col("__blank"))).alias("__blank"),
+    )
+    return per_word.groupBy(file_col).agg(
+        F.sum(F.when(is_line, F.col("__n")).otherwise(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.sum("__blank"), F.lit(0)).cast("long").alias("n_blank"),
+        F.sum(F.when(~is_line, F.col("__n")).otherwise(0)).cast("long").alias("n_words"),
+        F.count("word").cast("long").alias("n_distinct_words"),
+        F.coalesce(F.sum("__chars"), F.lit(0)).cast("long").alias("n_chars"),
     )
 
 
