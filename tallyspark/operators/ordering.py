@@ -35,7 +35,12 @@ def with_positions(df: DataFrame, num_partitions: int | None = None) -> DataFram
     gathers the rows into one task.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least as many ranges as input splits, so a range is no bigger than a
+    # scan split on average however large the table is; the offsets table
+    # then has one row per range.
+    n = num_partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions()
+    )
     cols = sorted(df.columns)
     keys = sort_keys(df)
     ordered = (

@@ -84,10 +84,20 @@ def _in(side: int) -> Column:
     return (F.col(_SIDES).bitwiseAND(F.lit(side))) != 0
 
 
-def table_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
+def _rounded(
+    actual: DataFrame, expected: DataFrame, scale: int | None
+) -> tuple[DataFrame, DataFrame]:
+    if scale is None:
+        return actual, expected
+    return round_numeric(actual, scale), round_numeric(expected, scale)
+
+
+def table_diff(actual: DataFrame, expected: DataFrame, scale: int | None = None) -> DataFrame:
     """``side`` plus the columns in name order, one row per distinct row found
     on one side only: ``unexpected`` (actual only) or ``missing`` (expected
-    only). No rows means the tables are equal as sets."""
+    only). No rows means the tables are equal as sets. With ``scale``,
+    floating-point columns of both sides are rounded first."""
+    actual, expected = _rounded(actual, expected, scale)
     p, cols = presence(actual, expected)
     if "side" in cols:
         raise ValueError("an input column named 'side' would clash with the output column")
@@ -107,8 +117,10 @@ def missing_rows(actual: DataFrame, expected: DataFrame) -> DataFrame:
     return p.where(F.col(_SIDES) == EXPECTED).select(*cols)
 
 
-def diff_counts(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """One row: ``n_unexpected, n_missing, is_equal``."""
+def diff_counts(actual: DataFrame, expected: DataFrame, scale: int | None = None) -> DataFrame:
+    """One row: ``n_unexpected, n_missing, is_equal`` (after rounding to
+    ``scale`` places when given)."""
+    actual, expected = _rounded(actual, expected, scale)
     p, _ = presence(actual, expected)
     counts = p.agg(
         F.count_if(F.col(_SIDES) == ACTUAL).cast("long").alias("n_unexpected"),
@@ -122,12 +134,12 @@ def diff_counts(actual: DataFrame, expected: DataFrame) -> DataFrame:
 def table_diff_approx(actual: DataFrame, expected: DataFrame, scale: int) -> DataFrame:
     """``table_diff`` after rounding floating-point columns of both sides to
     ``scale`` places; rows carry their rounded values."""
-    return table_diff(round_numeric(actual, scale), round_numeric(expected, scale))
+    return table_diff(actual, expected, scale=scale)
 
 
 def diff_counts_approx(actual: DataFrame, expected: DataFrame, scale: int) -> DataFrame:
     """``diff_counts`` after rounding floating-point columns to ``scale`` places."""
-    return diff_counts(round_numeric(actual, scale), round_numeric(expected, scale))
+    return diff_counts(actual, expected, scale=scale)
 
 
 def copy_count_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
@@ -155,9 +167,7 @@ def diff_report(
     partial per-task limit before the shuffle, so each task sends at most
     ``n`` rows per side however many rows differ.
     """
-    if scale is not None:
-        actual, expected = round_numeric(actual, scale), round_numeric(expected, scale)
-    diff = table_diff(actual, expected)
+    diff = table_diff(actual, expected, scale=scale)
     cols = [c for c in diff.columns if c != "side"]
     rendered = diff.select("side", render_row(diff, cols).alias("row_text"))
     counts = rendered.groupBy("side").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))

@@ -103,3 +103,45 @@ def test_column_operations(spark):
         rename_column(df, "missing", "z")
     with pytest.raises(ValueError):
         rename_column(df, "a", "b")
+
+
+# Region code, region name and the department codes of each region in a
+# 100-row register of French departments (Paris absent), with the expected
+# mean department number; Corse has no all-digit code.
+GOLDEN_REGIONS = [
+    ("01", "Guadeloupe", "971", 971.0),
+    ("02", "Martinique", "972", 972.0),
+    ("03", "Guyane", "973", 973.0),
+    ("04", "La Réunion", "974", 974.0),
+    ("06", "Mayotte", "976", 976.0),
+    ("11", "Île-de-France", "77 78 91 92 93 94 95", 88.571429),
+    ("24", "Centre-Val de Loire", "18 28 36 37 41 45", 34.166667),
+    ("27", "Bourgogne-Franche-Comté", "21 25 39 58 70 71 89 90", 57.875),
+    ("28", "Normandie", "14 27 50 61 76", 45.6),
+    ("32", "Hauts-de-France", "02 59 60 62 80", 52.6),
+    ("44", "Grand Est", "08 10 51 52 54 55 57 67 68 88", 51.0),
+    ("52", "Pays de la Loire", "44 49 53 72 85", 60.6),
+    ("53", "Bretagne", "22 29 35 56", 35.5),
+    ("75", "Nouvelle-Aquitaine", "16 17 19 23 24 33 40 47 64 79 86 87", 44.583333),
+    ("76", "Occitanie", "09 11 12 30 31 32 34 46 48 65 66 81 82", 42.076923),
+    ("84", "Auvergne-Rhône-Alpes", "01 03 07 15 26 38 42 43 63 69 73 74", 37.833333),
+    ("93", "Provence-Alpes-Côte d'Azur", "04 05 06 13 83 84", 32.5),
+    ("94", "Corse", "2A 2B", None),
+]
+
+
+def test_golden_regional_means(spark):
+    rows = [
+        (code, f"dep-{code}", region, name)
+        for region, name, codes, _ in GOLDEN_REGIONS
+        for code in codes.split()
+    ]
+    assert len(rows) == 100
+    got = {r.code_region: (r.nom_region, r.avg_dep) for r in region_average(spark.createDataFrame(rows, COLS)).collect()}
+    assert len(got) == 18
+    for region, name, _, mean in GOLDEN_REGIONS:
+        assert got[region][0] == name
+        if mean is None:
+            assert got[region][1] is None
+        else:
+            assert got[region][1] == pytest.approx(mean, abs=1e-6)
