@@ -62,6 +62,15 @@ def keyed_table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.keyed_table_diff(*_pair(spark, tables_dir), key="row_id")
 
 
+def keyed_table_diff_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed reconciliation after rounding amount and ratio to two places,
+    so that noise below a cent is not reported as a change."""
+    actual, expected = _pair(spark, tables_dir)
+    return rc.keyed_table_diff(
+        round_numeric(actual, SCALE), round_numeric(expected, SCALE), key="row_id"
+    )
+
+
 def column_mismatch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.column_mismatch_counts(*_pair(spark, tables_dir), key="row_id")
 

@@ -69,3 +69,18 @@ def daily_merged_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tallyspark.session import scratch_path
 
     return merge_days(spark, _lines(spark, tables_dir), scratch_path(spark, "daily-merge"))
+
+
+def late_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per path: lines, lines that arrived more than a day after they were
+    written, and the largest delay in seconds."""
+    from tallyspark.operators.deliveries import late_lines
+
+    return late_lines(table(spark, tables_dir, "book_lines"), allowance_seconds=86_400)
+
+
+def redelivered_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths with line numbers delivered more than once."""
+    from tallyspark.operators.deliveries import redelivered_lines
+
+    return redelivered_lines(table(spark, tables_dir, "book_lines"))
