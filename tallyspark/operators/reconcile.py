@@ -280,13 +280,11 @@ def checksum_compare(actual: DataFrame, expected: DataFrame) -> DataFrame:
     of distinct fingerprints, which equal the numbers of distinct rows unless
     two different rows share all 128 bits.
     """
-    cols = _check_columns(actual, expected)
-
-    def side(df: DataFrame, tag: int) -> DataFrame:
-        h1, h2 = row_fingerprint(df, cols)
-        return df.select(F.lit(tag).alias(_SIDE), h1.alias("h1"), h2.alias("h2"))
-
-    prints = side(actual, ACTUAL).unionByName(side(expected, EXPECTED)).distinct()
+    # Fingerprints are taken after the union, whose columns have the widened
+    # common types, so an int on one side hashes like a long on the other.
+    tagged, cols = tagged_union(actual, expected)
+    h1, h2 = row_fingerprint(tagged, cols)
+    prints = tagged.select(_SIDE, h1.alias("h1"), h2.alias("h2")).distinct()
     is_a, is_e = F.col(_SIDE) == ACTUAL, F.col(_SIDE) == EXPECTED
     sums = prints.agg(
         F.count_if(is_a).cast("long").alias("n_distinct_actual"),
