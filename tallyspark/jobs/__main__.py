@@ -43,7 +43,10 @@ def main(argv: list[str] | None = None) -> None:
         from tallyspark.jobs.register_ingest import ingest_register
         from tallyspark.sources.register import read_register_csv
 
-        ingest_register(spark, read_register_csv(spark, args.input), args.output)
+        # Lines that do not parse keep their missing fields null, so they fail
+        # the validation rules and land in quarantine instead of stopping the job.
+        register = read_register_csv(spark, args.input, mode="PERMISSIVE")
+        ingest_register(spark, register, args.output)
     else:
         from tallyspark.jobs.daily_merge import merge_days
 

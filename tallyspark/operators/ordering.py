@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.partitions import input_partitions
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -39,7 +41,7 @@ def with_positions(df: DataFrame, num_partitions: int | None = None) -> DataFram
     # scan split on average however large the table is; the offsets table
     # then has one row per range.
     n = num_partitions or max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions()
+        int(spark.conf.get("spark.sql.shuffle.partitions")), input_partitions(df) or 0
     )
     cols = sorted(df.columns)
     keys = sort_keys(df)

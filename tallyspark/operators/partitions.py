@@ -1,0 +1,34 @@
+"""Partition counts used to size work to the input."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def input_partitions(df: DataFrame) -> int | None:
+    """The number of partitions ``df`` would be computed in, or None where the
+    session cannot tell without running it (Spark Connect has no RDD view).
+
+    For a scan this is the number of file splits, found from the file listing
+    when the plan is built; nothing is read.
+    """
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over all cores before CPU-heavy row work.
+
+    A scan yields one task per file split; a table stored as a few large row
+    groups gives fewer tasks than the cluster has cores, and tokenising then
+    runs on those few. Such an input is redistributed round-robin first. An
+    input that already has enough splits, as any large table does, is returned
+    unchanged, so no shuffle is added at scale.
+    """
+    n = input_partitions(df)
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if n is not None and n < target:
+        return df.repartition(target)
+    return df

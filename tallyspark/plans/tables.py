@@ -8,18 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored under ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over all cores before CPU-heavy row work.
-
-    A scan yields one task per file split; a table stored as a few large row
-    groups gives fewer tasks than the cluster has cores, and tokenising then
-    runs on those few. Such an input is redistributed round-robin first. An
-    input that already has enough splits, as any large table does, is returned
-    unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

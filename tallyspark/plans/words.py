@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import sketches
 from tallyspark.operators import wordcount as wc
-from tallyspark.plans.tables import spread, table
+from tallyspark.operators.partitions import spread
+from tallyspark.plans.tables import table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,18 +33,21 @@ def read_register_csv(
     path: str,
     schema: T.StructType = REGISTER_SCHEMA,
     multi_line: bool = False,
+    mode: str = "FAILFAST",
 ) -> DataFrame:
     """Read a register from CSV files (any Hadoop path, folder or glob).
 
     Leading and trailing spaces inside fields are kept. An empty field reads as
     null. ``multi_line`` is only needed when quoted values contain line breaks;
     it stops Spark from splitting a file across tasks, so it is off by default.
+    ``mode="FAILFAST"`` stops on a line that does not parse into four fields;
+    ``"PERMISSIVE"`` reads it with the missing fields null instead.
     """
     return (
         spark.read.options(**_CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("multiLine", "true" if multi_line else "false")
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
         .schema(schema)
         .csv(path)
     )
