@@ -108,13 +108,18 @@ def start_windowed_word_count_stream(
     available_now: bool = True,
     compact_every: int = 50,
     every: str | None = None,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Hourly word counts by writing time; late lines update their own hour.
 
-    There is no watermark, so a line arriving days late still counts; the
-    price is that every (hour, word) entry stays in the state store.
+    By default there is no watermark, so a line arriving days late still
+    counts; the price is that every (hour, word) entry stays in the state
+    store. ``max_lateness`` (e.g. "30 days") bounds that: hours older than the
+    watermark are dropped from state and lines for them are ignored.
     """
     lines = line_stream(spark, source_dir, max_files_per_trigger)
+    if max_lateness:
+        lines = lines.withWatermark("written_at", max_lateness)
     return _start(
         hourly_word_counts(lines), output_dir, checkpoint_dir, available_now,
         WINDOW_KEYS, WINDOW_VALUES, compact_every, every,

@@ -106,3 +106,18 @@ def test_processing_time_trigger_runs_until_stopped(spark, scratch):
     finally:
         query.stop()
     assert {r.word: r["count"] for r in sq.word_count_table(spark, out).collect()} == {"a": 2, "b": 1}
+
+
+def test_windowed_counts_with_a_lateness_bound(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    rounds = [
+        [_line(1, "x", T0, T0)],
+        [_line(2, "y", T0 + dt.timedelta(days=3), T0 + dt.timedelta(days=3))],
+        # Three days late: beyond a one-day bound, so it is ignored.
+        [_line(3, "x", T0 + dt.timedelta(minutes=10), T0 + dt.timedelta(days=3, hours=1))],
+    ]
+    for rows in rounds:
+        _deliver(spark, rows, src, LINE_SCHEMA)
+        _run(sq.start_windowed_word_count_stream(spark, src, out, ckpt, max_lateness="1 day"))
+    got = {(r.window_start, r.word): r["count"] for r in sq.windowed_word_count_table(spark, out).collect()}
+    assert got == {(T0, "x"): 1, (T0 + dt.timedelta(days=3), "y"): 1}
