@@ -83,8 +83,8 @@ def test_region_average_job_end_to_end(spark, scratch):
     assert again.count() == 2
 
 
-def test_word_count_job_matches_the_reference_sentence(spark, scratch):
-    # The one-line input and its eleven words, each counted once.
+def test_word_count_job_on_a_french_sentence(spark, scratch):
+    # A one-line French sentence and its eleven words, each counted once.
     src = _write(os.path.join(scratch, "input.txt"), "Bonjour, tu as des mots à compter rapidement s'il te plait.")
     out = word_count_job(spark, src, os.path.join(scratch, "wc"))
     expected = ["Bonjour,", "tu", "as", "des", "mots", "à", "compter", "rapidement", "s'il", "te", "plait."]
