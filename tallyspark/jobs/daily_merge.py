@@ -70,14 +70,21 @@ def _state(spark: SparkSession, root: str) -> tuple[set[dt.date], int]:
 
 
 def land_daily_counts(
-    lines: DataFrame, root: str, days: list[dt.date] | None = None, arrival: str = "loaded_at"
+    lines: DataFrame,
+    root: str,
+    days: list[dt.date] | None = None,
+    arrival: str = "loaded_at",
+    skip: set[dt.date] | None = None,
 ) -> None:
     """Count words per arrival day in one pass and land them in
-    ``daily/day=<d>/``. Only the days present in the input are replaced
-    (dynamic partition overwrite), so landing a day again is harmless."""
+    ``daily/day=<d>/``: the given ``days``, or every day not in ``skip``.
+    Only the days present in the input are replaced (dynamic partition
+    overwrite), so landing a day again is harmless."""
     dated = lines.select(utc_day(arrival).alias("day"), "value")
     if days is not None:
         dated = dated.where(F.col("day").isin(list(days)))
+    elif skip:
+        dated = dated.where(~F.col("day").isin(sorted(skip)))
     counts = (
         word_occurrences(dated, keep=["day"])
         .groupBy("day", "word")
@@ -135,10 +142,13 @@ def merge_day(
     return days | {day}, version + 1
 
 
-def arrival_days(lines: DataFrame, arrival: str = "loaded_at") -> list[dt.date]:
-    """The distinct UTC arrival days, in order (one row per day)."""
-    rows = lines.select(utc_day(arrival).alias("day")).distinct().orderBy("day").collect()
-    return [r.day for r in rows if r.day is not None]
+def landed_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """The days whose counts have been landed, in order (one row per day)."""
+    try:
+        landed = spark.read.parquet(_daily_path(root))
+    except AnalysisException:
+        return []
+    return [r.day for r in landed.select("day").distinct().orderBy("day").collect()]
 
 
 def merge_days(
@@ -151,13 +161,18 @@ def merge_days(
     """Merge ``days`` (default: every arrival day in ``lines``) one at a time
     in day order and return the cumulative table.
 
-    Days already merged are neither landed again nor merged again.
+    Days already merged are neither landed again nor merged again. Without
+    ``days``, every other day is landed in one pass over the lines and the
+    list of days is read back from the landed counts.
     """
     state = _state(spark, root)
-    wanted = sorted(days if days is not None else arrival_days(lines, arrival))
-    todo = [d for d in wanted if d not in state[0]]
-    if todo:
-        land_daily_counts(lines, root, todo, arrival)
+    if days is None:
+        land_daily_counts(lines, root, arrival=arrival, skip=state[0])
+        todo = [d for d in landed_days(spark, root) if d not in state[0]]
+    else:
+        todo = sorted(d for d in set(days) if d not in state[0])
+        if todo:
+            land_daily_counts(lines, root, todo, arrival)
     for day in todo:
         state = merge_day(spark, root, day, state)
     return cumulative_table(spark, root)
