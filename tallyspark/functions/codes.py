@@ -37,3 +37,28 @@ def department_number(c: str | Column) -> Column:
 def is_department_code(c: str | Column) -> Column:
     """Well-formed department code: digits, optionally followed by one letter."""
     return F.coalesce(_col(c).rlike(DIGITS_THEN_OPTIONAL_LETTER), F.lit(False))
+
+
+# Full-width digits U+FF10 to U+FF19 and the ASCII digits they stand for.
+FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+ASCII_DIGITS = "0123456789"
+
+
+def normalised_department_code(c: str | Column) -> Column:
+    """The code with full-width digits made ASCII and surrounding spaces
+    removed: `` 12`` and ``１２`` both become ``12``."""
+    return F.trim(F.translate(_col(c), FULL_WIDTH_DIGITS, ASCII_DIGITS))
+
+
+def normalised_region_code(c: str | Column) -> Column:
+    """The region code trimmed, and zero-padded to two places when it is a
+    single digit: ``7`` becomes ``07``."""
+    trimmed = F.trim(_col(c))
+    return F.when(is_digits(trimmed) & (F.length(trimmed) < 2), F.lpad(trimmed, 2, "0")).otherwise(
+        trimmed
+    )
+
+
+def normalised_name(c: str | Column) -> Column:
+    """The name trimmed, with runs of spaces inside it made single."""
+    return F.regexp_replace(F.trim(_col(c)), " +", " ")

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.codes import department_number, is_department_code, is_digits
+from tallyspark.functions.codes import (
+    department_number,
+    is_department_code,
+    is_digits,
+    normalised_department_code,
+    normalised_name,
+    normalised_region_code,
+)
 
 REGION_KEYS = ["code_region", "nom_region"]
 
@@ -129,3 +136,50 @@ def validate_register(df: DataFrame) -> DataFrame:
         reason.isNull().alias("valid"),
         reason.alias("reason"),
     )
+
+
+def region_average_normalised(df: DataFrame) -> DataFrame:
+    """The regional mean after repairing common register noise.
+
+    Department codes lose surrounding spaces and full-width digits become
+    ASCII; region codes are trimmed and single digits zero-padded; region
+    names are trimmed with inner space runs collapsed. Rows are then grouped
+    by the repaired region code alone (null is its own group), and the region
+    is named by its most frequent repaired non-null name, ties going to the
+    smaller name in code-point order. ``n_normalised`` counts the rows that a
+    repair changed.
+
+    Both steps are partial aggregations: first per (region, name), which also
+    yields each name's frequency, then per region with a min over
+    (-frequency, name) to pick the name.
+    """
+    code = normalised_department_code("code_departement")
+    region = normalised_region_code("code_region")
+    name = normalised_name("nom_region")
+    changed = (
+        ~code.eqNullSafe(F.col("code_departement"))
+        | ~region.eqNullSafe(F.col("code_region"))
+        | ~name.eqNullSafe(F.col("nom_region"))
+    )
+    repaired = df.select(
+        region.alias("code_region"),
+        name.alias("nom_region"),
+        department_number(code).alias("num_dep"),
+        changed.alias("changed"),
+    )
+    per_name = repaired.groupBy("code_region", "nom_region").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("num_dep").alias("sum_dep"),
+        F.count("num_dep").alias("n_dep"),
+        F.count_if("changed").alias("n_changed"),
+    )
+    choice = F.when(
+        F.col("nom_region").isNotNull(),
+        F.struct((-F.col("n")).alias("neg_n"), F.col("nom_region").alias("name")),
+    )
+    return per_name.groupBy("code_region").agg(
+        F.min(choice)["name"].alias("nom_region"),
+        (F.sum("sum_dep") / F.sum("n_dep")).cast("double").alias("avg_dep"),
+        F.sum("n").cast("long").alias("n_rows"),
+        F.sum("n_changed").cast("long").alias("n_normalised"),
+    )

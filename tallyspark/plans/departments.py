@@ -63,6 +63,12 @@ def region_average_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def region_average_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional means after trimming codes and names, folding full-width
+    digits and zero-padding region codes, with one name per region."""
+    return checks.region_average_normalised(_register(spark, tables_dir))
+
+
 def region_code_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.region_code_profile(_register(spark, tables_dir))
 

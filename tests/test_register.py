@@ -145,3 +145,19 @@ def test_golden_regional_means(spark):
             assert got[region][1] is None
         else:
             assert got[region][1] == pytest.approx(mean, abs=1e-6)
+
+
+def test_region_average_normalised_repairs_codes_and_names(spark):
+    from tallyspark.operators.register_checks import region_average_normalised
+
+    rows = [
+        ("01", "a", "07", "Saint-Avrel"), (" 03", "b", "7", "Saint-Avrel"),
+        ("０５", "c", " 07", "SAINT-AVREL"), ("2A", "d", "07", "Saint  Avrel "),
+        ("10", "e", None, None), ("x", "f", "98", "Orsa"),
+    ]
+    got = {r.code_region: tuple(r)[1:] for r in region_average_normalised(spark.createDataFrame(rows, COLS)).collect()}
+    assert got == {
+        "07": ("Saint-Avrel", 3.0, 4, 3),
+        None: (None, 10.0, 1, 0),
+        "98": ("Orsa", None, 1, 0),
+    }
