@@ -1,6 +1,6 @@
 """Daily word-count merge into a cumulative table.
 
-    spark-submit -m tallyspark.jobs daily-merge <lines-parquet> <table-root> [YYYY-MM-DD ...]
+    spark-submit --py-files tallyspark.zip tallyspark/jobs/__main__.py daily-merge <lines-parquet> <table-root> [YYYY-MM-DD ...]
 
 Every day the lines that arrived that day (UTC calendar day of ``loaded_at``)
 are counted and added into a cumulative ``word, count, last_day`` table.

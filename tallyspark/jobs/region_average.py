@@ -1,6 +1,6 @@
 """Regional average job: CSV register in, mean department number per region out.
 
-    spark-submit -m tallyspark.jobs region-average <input.csv> <output-folder>
+    spark-submit --py-files tallyspark.zip tallyspark/jobs/__main__.py region-average <input.csv> <output-folder>
 
 Reads the register as comma-separated UTF-8 with a header and all-text
 columns, computes one row per (code_region, nom_region) with the mean of the

@@ -1,7 +1,7 @@
 """Validated register ingest: accepted rows to one folder, quarantined rows
 with their reason to another.
 
-    spark-submit -m tallyspark.jobs ingest-register <register-csv> <output-root>
+    spark-submit --py-files tallyspark.zip tallyspark/jobs/__main__.py ingest-register <register-csv> <output-root>
 
 Rows are classified by ``validate_register`` and written in a single pass,
 partitioned by outcome: ``<output-root>/outcome=accepted`` holds well-formed

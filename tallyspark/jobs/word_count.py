@@ -1,6 +1,6 @@
 """Word count job: text files in, ``(word, count)`` Parquet out.
 
-    spark-submit -m tallyspark.jobs word-count <input-path> <output-folder>
+    spark-submit --py-files tallyspark.zip tallyspark/jobs/__main__.py word-count <input-path> <output-folder>
 
 The input is any file-system path, folder or glob of UTF-8 text; each line is
 a row. Words are runs of non-whitespace (ASCII whitespace only), kept as they
