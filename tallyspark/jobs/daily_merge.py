@@ -7,15 +7,17 @@ are counted and added into a cumulative ``word, count, last_day`` table.
 
 Layout under ``table_root``:
 
-* ``daily/day=<d>/``        - the words counted for arrival day d.
-* ``versions/version=<n>/`` - the cumulative table after the n-th merge.
-* ``merged/``               - one row per merged day: ``day, version``.
-
-The days' counts are landed in one aggregation over the lines. Each day is
-then merged on its own, in day order: a merge writes the next version, then
-records the day. A day already recorded
-is skipped, so rerunning a day changes nothing; a run that failed before
-recording its day is simply redone (the version folder is overwritten). The
+* ``landed/run-<id>/day=<d>/`` - the words counted for arrival day d by one run.
+* ``versions/<n>-<id>/``       - the cumulative table after the n-th merge.
+* ``merged/``                  - one row per merged day: ``day, version, folder``.
+
+A run lands the counts of all the days it will merge in one aggregation over
+the lines, then merges the days one at a time, in day order: a merge writes
+the next version into a new folder, then records the day and that folder.
+The log is the commit point. A day already recorded is skipped, so rerunning
+a day changes nothing; a run that failed before recording its day is simply
+redone into new folders. Nothing is ever overwritten or deleted; folders of
+failed runs are never referenced and can be removed by an operator. The
 upsert is a union of the previous version with the day's counts grouped by
 word: one shuffle, partial sums before it.
 """
@@ -23,6 +25,7 @@ word: one shuffle, partial sums before it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +38,11 @@ _MICROS_PER_DAY = 86_400_000_000
 _DAILY_SCHEMA = "word string, count bigint"
 _TABLE_SCHEMA = "word string, count bigint, last_day date"
 _LOG_SCHEMA = T.StructType(
-    [T.StructField("day", T.DateType(), False), T.StructField("version", T.IntegerType(), False)]
+    [
+        T.StructField("day", T.DateType(), False),
+        T.StructField("version", T.IntegerType(), False),
+        T.StructField("folder", T.StringType(), False),
+    ]
 )
 
 
@@ -50,23 +57,28 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/merged"
 
 
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/versions/version={version}"
+def _versions_root(root: str) -> str:
+    return f"{root.rstrip('/')}/versions"
 
 
 def merged_days(spark: SparkSession, root: str) -> DataFrame:
-    """``day, version`` for every merged day (empty before the first merge)."""
+    """``day, version, folder`` for every merged day (empty before the first)."""
     try:
         return spark.read.schema(_LOG_SCHEMA).parquet(_log_path(root))
     except AnalysisException:
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 
-def _state(spark: SparkSession, root: str) -> tuple[set[dt.date], int]:
-    """Merged days and the latest version. The log has one row per merged
-    day, so it is small metadata, not data."""
-    rows = merged_days(spark, root).collect()
-    return {r.day for r in rows}, max((r.version for r in rows), default=0)
+class MergeState:
+    """Merged days and the latest version; the log has one row per merged day,
+    so it is small metadata, not data."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        rows = merged_days(spark, root).collect()
+        self.days = {r.day for r in rows}
+        latest = max(rows, key=lambda r: r.version, default=None)
+        self.version = latest.version if latest else 0
+        self.folder = latest.folder if latest else None
 
 
 def land_daily_counts(
@@ -75,11 +87,10 @@ def land_daily_counts(
     days: list[dt.date] | None = None,
     arrival: str = "loaded_at",
     skip: set[dt.date] | None = None,
-) -> None:
-    """Count words per arrival day in one pass and land them in
-    ``daily/day=<d>/``: the given ``days``, or every day not in ``skip``.
-    Only the days present in the input are replaced (dynamic partition
-    overwrite), so landing a day again is harmless."""
+) -> str:
+    """Count words per arrival day in one pass and land them in a new folder
+    ``landed/run-<id>/day=<d>/``: the given ``days``, or every day not in
+    ``skip``. Returns the folder."""
     dated = lines.select(utc_day(arrival).alias("day"), "value")
     if days is not None:
         dated = dated.where(F.col("day").isin(list(days)))
@@ -90,65 +101,58 @@ def land_daily_counts(
         .groupBy("day", "word")
         .agg(F.count(F.lit(1)).cast("long").alias("count"))
     )
-    (
-        counts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(_daily_path(root))
-    )
+    folder = f"{root.rstrip('/')}/landed/run-{uuid.uuid4().hex}"
+    counts.write.partitionBy("day").parquet(folder)
+    return folder
 
 
-def _daily_path(root: str, day: dt.date | None = None) -> str:
-    base = f"{root.rstrip('/')}/daily"
-    return base if day is None else f"{base}/day={day.isoformat()}"
+def landed_days(spark: SparkSession, landed: str) -> list[dt.date]:
+    """The days in a landing folder, in order (one row per day)."""
+    try:
+        rows = spark.read.parquet(landed).select("day").distinct().orderBy("day").collect()
+    except AnalysisException:
+        return []
+    return [r.day for r in rows]
 
 
 def cumulative_table(spark: SparkSession, root: str) -> DataFrame:
     """The cumulative ``word, count, last_day`` table after the latest merge."""
-    _, version = _state(spark, root)
-    if version == 0:
+    state = MergeState(spark, root)
+    if state.folder is None:
         return spark.createDataFrame([], _TABLE_SCHEMA)
-    return spark.read.schema(_TABLE_SCHEMA).parquet(_version_path(root, version))
+    return spark.read.schema(_TABLE_SCHEMA).parquet(state.folder)
 
 
 def merge_day(
-    spark: SparkSession,
-    root: str,
-    day: dt.date,
-    state: tuple[set[dt.date], int] | None = None,
-) -> tuple[set[dt.date], int]:
+    spark: SparkSession, root: str, landed: str, day: dt.date, state: MergeState
+) -> MergeState:
     """Upsert the landed counts of ``day`` into the cumulative table.
 
-    Returns the new (merged days, version); a day already merged is skipped.
+    Writes the next version into a new folder, then records the day; a day
+    already merged is skipped. Returns the updated state.
     """
-    days, version = state if state is not None else _state(spark, root)
-    if day in days:
-        return days, version
+    if day in state.days:
+        return state
     today = (
         spark.read.schema(_DAILY_SCHEMA)
-        .parquet(_daily_path(root, day))
+        .parquet(f"{landed}/day={day.isoformat()}")
         .withColumn("last_day", F.lit(day).cast("date"))
     )
-    if version:
-        previous = spark.read.schema(_TABLE_SCHEMA).parquet(_version_path(root, version))
+    if state.folder is not None:
+        previous = spark.read.schema(_TABLE_SCHEMA).parquet(state.folder)
         today = previous.unionByName(today)
     merged = today.groupBy("word").agg(
         F.sum("count").cast("long").alias("count"), F.max("last_day").alias("last_day")
     )
-    merged.write.mode("overwrite").parquet(_version_path(root, version + 1))
-    spark.createDataFrame([(day, version + 1)], _LOG_SCHEMA).write.mode("append").parquet(
+    version = state.version + 1
+    folder = f"{_versions_root(root)}/{version:06d}-{uuid.uuid4().hex}"
+    merged.write.parquet(folder)
+    spark.createDataFrame([(day, version, folder)], _LOG_SCHEMA).write.mode("append").parquet(
         _log_path(root)
     )
-    return days | {day}, version + 1
-
-
-def landed_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """The days whose counts have been landed, in order (one row per day)."""
-    try:
-        landed = spark.read.parquet(_daily_path(root))
-    except AnalysisException:
-        return []
-    return [r.day for r in landed.select("day").distinct().orderBy("day").collect()]
+    state.days = state.days | {day}
+    state.version, state.folder = version, folder
+    return state
 
 
 def merge_days(
@@ -161,18 +165,19 @@ def merge_days(
     """Merge ``days`` (default: every arrival day in ``lines``) one at a time
     in day order and return the cumulative table.
 
-    Days already merged are neither landed again nor merged again. Without
-    ``days``, every other day is landed in one pass over the lines and the
-    list of days is read back from the landed counts.
+    Days already merged are neither landed nor merged again. Without ``days``,
+    every other day is landed in one pass over the lines and the list of days
+    is read back from the landed counts.
     """
-    state = _state(spark, root)
+    state = MergeState(spark, root)
     if days is None:
-        land_daily_counts(lines, root, arrival=arrival, skip=state[0])
-        todo = [d for d in landed_days(spark, root) if d not in state[0]]
+        landed = land_daily_counts(lines, root, arrival=arrival, skip=state.days)
+        todo = [d for d in landed_days(spark, landed) if d not in state.days]
     else:
-        todo = sorted(d for d in set(days) if d not in state[0])
-        if todo:
-            land_daily_counts(lines, root, todo, arrival)
+        todo = sorted(d for d in set(days) if d not in state.days)
+        if not todo:
+            return cumulative_table(spark, root)
+        landed = land_daily_counts(lines, root, todo, arrival)
     for day in todo:
-        state = merge_day(spark, root, day, state)
+        state = merge_day(spark, root, landed, day, state)
     return cumulative_table(spark, root)

@@ -14,14 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators.register_checks import region_average
-from tallyspark.sources.parquet import read_parquet, write_parquet
+from tallyspark.sources.parquet import publish_parquet, read_parquet
 from tallyspark.sources.register import read_register_csv
 
 
-def region_average_job(
-    spark: SparkSession, input_path: str, output_path: str, mode: str = "overwrite"
-) -> DataFrame:
-    """Run the job and return the written output read back."""
+def region_average_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Run the job and return the published output read back.
+
+    The result is written to a staging folder and renamed to ``output_path``
+    when complete; an existing output is refused, never replaced.
+    """
     register = read_register_csv(spark, input_path)
-    write_parquet(region_average(register), output_path, mode=mode)
+    publish_parquet(spark, region_average(register), output_path)
     return read_parquet(spark, output_path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.register_checks import validate_register
+from tallyspark.sources.parquet import publish_parquet
 
 OUTPUT_COLUMNS = [
     "code_departement",
@@ -26,14 +27,16 @@ OUTPUT_COLUMNS = [
 ]
 
 
-def ingest_register(
-    spark: SparkSession, register: DataFrame, output_root: str, mode: str = "overwrite"
-) -> DataFrame:
-    """Classify, write both folders, and return all rows read back."""
+def ingest_register(spark: SparkSession, register: DataFrame, output_root: str) -> DataFrame:
+    """Classify, write both folders, and return all rows read back.
+
+    Both folders are written together into a staging folder and published by
+    one rename, so they always come from the same run.
+    """
     classified = validate_register(register).withColumn(
         "outcome", F.when(F.col("valid"), F.lit("accepted")).otherwise(F.lit("quarantined"))
     )
-    classified.write.mode(mode).partitionBy("outcome").parquet(output_root)
+    publish_parquet(spark, classified, output_root, partition_by=["outcome"])
     return spark.read.parquet(output_root).select(*OUTPUT_COLUMNS)
 
 

@@ -3,21 +3,24 @@
 Spark's file sink accepts only append mode, while a running count or mean is
 updated in place. ``ChangelogSink`` is a ``foreachBatch`` target for an
 ``update``-mode query: every micro-batch writes the keys it updated, with
-their new values, to its own folder ``batch_id=<n>``. A batch that is replayed
-after a failure rewrites the same folder with the same rows, so nothing is
-lost or counted twice, and the query checkpoint records how far the stream
-got. ``read_current`` returns the table as of the last committed batch: the
-latest row per key.
+their new values, to a new folder ``batch_id=<n>/attempt=<id>``. A batch that
+is replayed after a failure is written again, with the same rows, into a
+second attempt folder of the same batch; since a reader keeps the row with the
+highest batch id per key, identical copies change nothing, and nothing is lost
+or counted twice. The query checkpoint records how far the stream got.
+``read_current`` returns the table as of the last committed batch: the latest
+row per key. Nothing is ever overwritten or deleted.
 
 Every ``compact_every`` batches the sink also folds the log into a snapshot,
-``_snapshots/upto=<n>`` (folders starting with ``_`` are invisible to readers
-of the log itself). A reader then combines the newest snapshot with the
-batches after it, so the cost of a read stays bounded however long the
-stream runs.
+``_snapshots/upto=<n>/attempt=<id>`` (folders starting with ``_`` are
+invisible to readers of the log itself). A reader then combines the newest
+snapshot with the batches after it, so the cost of a read stays bounded
+however long the stream runs.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -49,6 +52,7 @@ def read_current(
     log = spark.read.parquet(path).select(*keys, *values, "batch_id")
     upto = latest_snapshot(spark, path)
     if upto is not None:
+        # A replayed compaction leaves identical copies; they collapse below.
         snapshot = spark.read.parquet(f"{_snapshot_root(path)}/upto={upto}")
         log = log.where(F.col("batch_id") > upto).unionByName(
             snapshot.select(*keys, *values, F.lit(upto).cast("int").alias("batch_id"))
@@ -76,8 +80,9 @@ class ChangelogSink:
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             spark = batch.sparkSession
             current = read_current(spark, self.path, self.keys, self.values)
-            current.write.mode("overwrite").parquet(f"{_snapshot_root(self.path)}/upto={batch_id}")
+            current.write.parquet(f"{_snapshot_root(self.path)}/upto={batch_id}/attempt={attempt}")

@@ -35,7 +35,24 @@ def test_merges_days_once_and_in_order(spark, scratch):
     words = Counter(w for r in ROWS for w in r[3].split())
     assert {w: c for w, (c, _) in got.items()} == dict(words)
     assert got["un"][1] == D3 and got["trois"][1] == D1 and got["quatre"][1] == D3
-    assert sorted((r.day, r.version) for r in dm.merged_days(spark, root).collect()) == [(D1, 1), (D2, 2), (D3, 3)]
+    log = sorted((r.day, r.version, r.folder) for r in dm.merged_days(spark, root).collect())
+    assert [(d, v) for d, v, _ in log] == [(D1, 1), (D2, 2), (D3, 3)]
+    assert len({f for _, _, f in log}) == 3
+
+
+def test_a_failed_merge_is_redone_without_touching_its_leftovers(spark, scratch):
+    root = os.path.join(scratch, "cumulative")
+    lines = spark.createDataFrame(ROWS, LINE_SCHEMA)
+    dm.merge_days(spark, lines, root, [D1])
+    # A merge of D2 that wrote its version folder but died before logging it.
+    state = dm.MergeState(spark, root)
+    landed = dm.land_daily_counts(lines, root, [D2])
+    orphan = os.path.join(root, "versions", "000002-orphan")
+    spark.read.parquet(state.folder).write.parquet(orphan)
+    dm.merge_days(spark, lines, root, [D2])
+    assert os.path.isdir(orphan) and os.path.isdir(landed)
+    got = {r.word: r["count"] for r in dm.cumulative_table(spark, root).collect()}
+    assert got == {"un": 2, "deux": 2, "trois": 1}
 
 
 def test_utc_day_ignores_session_time_zone(spark):

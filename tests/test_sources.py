@@ -9,7 +9,7 @@ from pyspark.testing import assertDataFrameEqual
 from tallyspark.jobs.region_average import region_average_job
 from tallyspark.jobs.register_ingest import accepted_rows, ingest_register, quarantined_rows
 from tallyspark.jobs.word_count import word_count_job
-from tallyspark.sources.parquet import write_and_read_back, write_parquet
+from tallyspark.sources.parquet import OutputExistsError, write_and_read_back, write_parquet
 from tallyspark.sources.register import REGISTER_SCHEMA, read_register_csv, write_register_csv
 from tallyspark.sources.text import read_text_lines
 
@@ -75,12 +75,16 @@ def test_text_lines_keep_whitespace_and_carriage_returns(spark, scratch):
 
 def test_region_average_job_end_to_end(spark, scratch):
     src = _write(os.path.join(scratch, "r.csv"), HEADER + "01,a,84,A\n03,b,84,A\n2A,c,94,Corse\n2B,d,94,Corse\n")
+    # What a failed attempt leaves behind: an unpublished staging folder.
+    os.makedirs(os.path.join(scratch, "out.staging-failed"))
     out = region_average_job(spark, src, os.path.join(scratch, "out"))
     assert out.columns == ["code_region", "avg_dep", "nom_region"]
     assert sorted(tuple(r) for r in out.collect()) == [("84", 2.0, "A"), ("94", None, "Corse")]
-    # A rerun replaces the output rather than adding to it.
-    again = region_average_job(spark, src, os.path.join(scratch, "out"))
-    assert again.count() == 2
+    # A published output is never replaced or added to.
+    with pytest.raises(OutputExistsError):
+        region_average_job(spark, src, os.path.join(scratch, "out"))
+    assert spark.read.parquet(os.path.join(scratch, "out")).count() == 2
+    assert not [f for f in os.listdir(scratch) if f.startswith("out.staging-") and f != "out.staging-failed"]
 
 
 def test_word_count_job_on_a_french_sentence(spark, scratch):
@@ -89,7 +93,8 @@ def test_word_count_job_on_a_french_sentence(spark, scratch):
     out = word_count_job(spark, src, os.path.join(scratch, "wc"))
     expected = ["Bonjour,", "tu", "as", "des", "mots", "à", "compter", "rapidement", "s'il", "te", "plait."]
     assert sorted((r.word, r["count"]) for r in out.collect()) == sorted((w, 1) for w in expected)
-    word_count_job(spark, src, os.path.join(scratch, "wc"))
+    with pytest.raises(OutputExistsError):
+        word_count_job(spark, src, os.path.join(scratch, "wc"))
     assert spark.read.parquet(os.path.join(scratch, "wc")).count() == 11
 
 

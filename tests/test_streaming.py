@@ -121,3 +121,17 @@ def test_windowed_counts_with_a_lateness_bound(spark, scratch):
         _run(sq.start_windowed_word_count_stream(spark, src, out, ckpt, max_lateness="1 day"))
     got = {(r.window_start, r.word): r["count"] for r in sq.windowed_word_count_table(spark, out).collect()}
     assert got == {(T0, "x"): 1, (T0 + dt.timedelta(days=3), "y"): 1}
+
+
+def test_a_replayed_batch_does_not_change_the_table(spark, scratch):
+    from tallyspark.streaming.changelog import ChangelogSink, read_current
+
+    out = os.path.join(scratch, "out")
+    sink = ChangelogSink(out, ["word"], ["count"], compact_every=1)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, count long")
+    second = spark.createDataFrame([("a", 3)], "word string, count long")
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)  # the same batch written again after a failure
+    got = {r.word: r["count"] for r in read_current(spark, out, ["word"], ["count"]).collect()}
+    assert got == {"a": 3, "b": 2}
