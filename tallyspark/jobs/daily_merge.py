@@ -12,11 +12,13 @@ Layout under ``table_root``:
 * ``merged/``                  - one row per merged day: ``day, version, folder``.
 
 A run lands the counts of all the days it will merge in one aggregation over
-the lines, then merges the days one at a time, in day order: a merge writes
-the next version into a new folder, then records the day and that folder.
-The log is the commit point. A day already recorded is skipped, so rerunning
-a day changes nothing; a run that failed before recording its day is simply
-redone into new folders. Nothing is ever overwritten or deleted; folders of
+the lines, then merges the days one at a time, in day order: each merge
+writes the next version into a new folder. The merged days and their folders
+are then appended to the log, every ``commit_every`` days and at the end of
+the run. The log is the commit point: a version is used only once the log
+names it. A day already recorded is skipped, so rerunning a day changes
+nothing; days whose run failed before recording them are simply redone into
+new folders. Nothing is ever overwritten or deleted; folders of
 failed runs are never referenced and can be removed by an operator. The
 upsert is a union of the previous version with the day's counts grouped by
 word: one shuffle, partial sums before it.
@@ -102,7 +104,10 @@ def land_daily_counts(
         .agg(F.count(F.lit(1)).cast("long").alias("count"))
     )
     folder = f"{root.rstrip('/')}/landed/run-{uuid.uuid4().hex}"
-    counts.write.partitionBy("day").parquet(folder)
+    # One file per day: the counts are already aggregated, so this second
+    # shuffle moves at most a day's vocabulary to one task, however many
+    # lines the day had, and each merge then reads a single file.
+    counts.repartition("day").write.partitionBy("day").parquet(folder)
     return folder
 
 
@@ -123,13 +128,25 @@ def cumulative_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(_TABLE_SCHEMA).parquet(state.folder)
 
 
+def _commit(spark: SparkSession, root: str, entries: list[tuple[dt.date, int, str]]) -> None:
+    """Append merged days to the log, making their versions current."""
+    if entries:
+        spark.createDataFrame(entries, _LOG_SCHEMA).write.mode("append").parquet(_log_path(root))
+
+
 def merge_day(
-    spark: SparkSession, root: str, landed: str, day: dt.date, state: MergeState
+    spark: SparkSession,
+    root: str,
+    landed: str,
+    day: dt.date,
+    state: MergeState,
+    pending: list[tuple[dt.date, int, str]] | None = None,
 ) -> MergeState:
     """Upsert the landed counts of ``day`` into the cumulative table.
 
-    Writes the next version into a new folder, then records the day; a day
-    already merged is skipped. Returns the updated state.
+    Writes the next version into a new folder. The log entry is added to
+    ``pending`` for a later commit, or committed at once when ``pending`` is
+    None. A day already merged is skipped. Returns the updated state.
     """
     if day in state.days:
         return state
@@ -147,9 +164,10 @@ def merge_day(
     version = state.version + 1
     folder = f"{_versions_root(root)}/{version:06d}-{uuid.uuid4().hex}"
     merged.write.parquet(folder)
-    spark.createDataFrame([(day, version, folder)], _LOG_SCHEMA).write.mode("append").parquet(
-        _log_path(root)
-    )
+    if pending is None:
+        _commit(spark, root, [(day, version, folder)])
+    else:
+        pending.append((day, version, folder))
     state.days = state.days | {day}
     state.version, state.folder = version, folder
     return state
@@ -161,13 +179,16 @@ def merge_days(
     root: str,
     days: list[dt.date] | None = None,
     arrival: str = "loaded_at",
+    commit_every: int = 30,
 ) -> DataFrame:
     """Merge ``days`` (default: every arrival day in ``lines``) one at a time
     in day order and return the cumulative table.
 
     Days already merged are neither landed nor merged again. Without ``days``,
     every other day is landed in one pass over the lines and the list of days
-    is read back from the landed counts.
+    is read back from the landed counts. Merged days are committed to the log
+    every ``commit_every`` days and at the end, which bounds the work a failed
+    run has to redo.
     """
     state = MergeState(spark, root)
     if days is None:
@@ -178,6 +199,11 @@ def merge_days(
         if not todo:
             return cumulative_table(spark, root)
         landed = land_daily_counts(lines, root, todo, arrival)
+    pending: list[tuple[dt.date, int, str]] = []
     for day in todo:
-        state = merge_day(spark, root, landed, day, state)
+        state = merge_day(spark, root, landed, day, state, pending)
+        if len(pending) >= commit_every:
+            _commit(spark, root, pending)
+            pending = []
+    _commit(spark, root, pending)
     return cumulative_table(spark, root)

@@ -62,3 +62,11 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.select(dm.utc_day("t").alias("d")).collect()[0].d == D1
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_commits_in_groups_give_the_same_table(spark, scratch):
+    lines = spark.createDataFrame(ROWS, LINE_SCHEMA)
+    one = dm.merge_days(spark, lines, os.path.join(scratch, "one"), commit_every=1)
+    grouped = dm.merge_days(spark, lines, os.path.join(scratch, "grouped"), commit_every=2)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, grouped.collect()))
+    assert dm.merged_days(spark, os.path.join(scratch, "grouped")).count() == 3
