@@ -4,6 +4,7 @@
     python -m tallyspark.jobs word-count      <text-path> <output>
     python -m tallyspark.jobs ingest-register <register-csv> <output-root>
     python -m tallyspark.jobs daily-merge     <lines-parquet> <table-root> [YYYY-MM-DD ...]
+    python -m tallyspark.jobs reconcile       <actual-parquet> <expected-parquet> <output> [--scale N] [--key COLUMN]
 
 Each job takes its input and output paths (local, HDFS or object-store URIs)
 and leaves the master to ``spark-submit``.
@@ -28,6 +29,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("days", nargs="*", type=dt.date.fromisoformat)
+    p = sub.add_parser("reconcile")
+    p.add_argument("actual")
+    p.add_argument("expected")
+    p.add_argument("output")
+    p.add_argument("--scale", type=int, default=None)
+    p.add_argument("--key", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(f"tallyspark-{args.job}")
@@ -47,6 +54,11 @@ def main(argv: list[str] | None = None) -> None:
         # the validation rules and land in quarantine instead of stopping the job.
         register = read_register_csv(spark, args.input, mode="PERMISSIVE")
         ingest_register(spark, register, args.output)
+    elif args.job == "reconcile":
+        from tallyspark.jobs.reconcile_tables import reconcile_tables
+
+        actual, expected = spark.read.parquet(args.actual), spark.read.parquet(args.expected)
+        reconcile_tables(spark, actual, expected, args.output, scale=args.scale, key=args.key)
     else:
         from tallyspark.jobs.daily_merge import merge_days
 
