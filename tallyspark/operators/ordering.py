@@ -19,17 +19,31 @@ def sort_keys(df: DataFrame) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in sorted(df.columns)]
 
 
-def sort_rows(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """``sort_rows`` without positions: the plain distributed sort, columns in
-    name order."""
-    return df.select(*sorted(df.columns)).orderBy(*sort_keys(df))
+def _with_tie_break(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[Column]]:
+    """The columns plus ``__tie``, a row id used as the last sort key.
+
+    Identical rows may come in any order among themselves; giving each copy
+    its own id lets the range partitioner cut a large group of copies into
+    several ranges instead of sending it all to one task.
+    """
+    tied = df.select(*cols, F.monotonically_increasing_id().alias("__tie"))
+    return tied, sort_keys(df) + [F.col("__tie").asc()]
+
+
+def sort_rows(df: DataFrame) -> DataFrame:
+    """The plain distributed sort, columns in name order."""
+    cols = sorted(df.columns)
+    tied, keys = _with_tie_break(df, cols)
+    return tied.orderBy(*keys).select(*cols)
 
 
 def with_positions(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Every row with ``position``, its 1-based place in the total order.
 
-    The rows are range-partitioned on the sort keys and sorted within each
-    partition, so partition i holds the i-th slice of the order. A row's
+    The rows are range-partitioned on the sort keys (with a row id breaking
+    ties between identical rows, so that many copies of one row are spread
+    over several ranges) and sorted within each partition, so partition i
+    holds the i-th slice of the order. A row's
     position is the number of rows in earlier partitions plus its index in its
     own. The per-partition counts come from the same shuffle (Spark reuses the
     exchange) and form a table with one row per partition, which is broadcast;
@@ -44,10 +58,9 @@ def with_positions(df: DataFrame, num_partitions: int | None = None) -> DataFram
         int(spark.conf.get("spark.sql.shuffle.partitions")), input_partitions(df) or 0
     )
     cols = sorted(df.columns)
-    keys = sort_keys(df)
+    tied, keys = _with_tie_break(df, cols)
     ordered = (
-        df.select(*cols)
-        .repartitionByRange(n, *keys)
+        tied.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("__id", F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright("__id", _ROW_BITS))

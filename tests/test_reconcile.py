@@ -212,3 +212,18 @@ def test_positions_follow_the_total_order(spark):
     assert keys == sorted(keys)
     preview = ordering.preview_rows(df, 20).collect()
     assert [(r.position, r.id) for r in preview] == [(r.position, r.id) for r in by_position[:20]]
+
+
+def test_positions_with_a_large_group_of_identical_rows(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(7, 1.0, "same", ["x"])] * 300 + [(i, float(i), "other", None) for i in range(100)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    out = ordering.with_positions(df, num_partitions=4)
+    got = out.collect()
+    assert sorted(r.position for r in got) == list(range(1, 401))
+    keys = [_sort_key([r[c] for c in ["id", "s", "tags", "x"]]) for r in sorted(got, key=lambda r: r.position)]
+    assert keys == sorted(keys)
+    # The copies are cut into several ranges rather than all sent to one.
+    spread_over = out.where(F.col("s") == "same").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert spread_over > 1
