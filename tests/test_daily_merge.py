@@ -1,4 +1,7 @@
-"""The daily merge adds each day once, in day order, and reruns change nothing."""
+"""The daily merge adds each day once, in day order, and reruns change nothing.
+
+The rows, texts and files built here are made up for the tests.
+"""
 
 import datetime as dt
 import os

@@ -1,4 +1,7 @@
-"""Delivery audits on small line tables built here."""
+"""Delivery audits on small line tables built here.
+
+The rows, texts and files built here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,5 +1,8 @@
 """Reconciliation, rounding, rendering and ordering on small tables built
-here, including nulls, NaN, -0.0, arrays and repeated rows."""
+here, including nulls, NaN, -0.0, arrays and repeated rows.
+
+The rows, texts and files built here are made up for the tests.
+"""
 
 import decimal
 import math

@@ -1,5 +1,8 @@
 """The reconciliation operators against a plain-Python brute force on
-generated tables with nulls, NaN, -0.0, arrays and repeated rows."""
+generated tables with nulls, NaN, -0.0, arrays and repeated rows.
+
+The rows, texts and files built here are made up for the tests.
+"""
 
 import math
 from collections import Counter

@@ -1,5 +1,8 @@
 """Department numbers, regional averages and register checks on small
-tables built here, with odd codes, null keys and repeated rows."""
+tables built here, with odd codes, null keys and repeated rows.
+
+The rows, texts and files built here are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

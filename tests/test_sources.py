@@ -1,4 +1,7 @@
-"""CSV, text and Parquet sources and the two batch jobs, on files written here."""
+"""CSV, text and Parquet sources and the two batch jobs, on files written here.
+
+The rows, texts and files built here are made up for the tests.
+"""
 
 import os
 

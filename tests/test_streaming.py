@@ -1,6 +1,9 @@
 """Streaming counts and averages survive stops and restarts: files arrive in
 two rounds, the query is stopped in between, and the final table equals the
-batch result over everything."""
+batch result over everything.
+
+The rows, texts and files built here are made up for the tests.
+"""
 
 import datetime as dt
 import os

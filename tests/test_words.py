@@ -1,5 +1,8 @@
 """Tokenising and word counting, checked against a plain-Python splitter on
-generated lines, plus the sketches against exact counts."""
+generated lines, plus the sketches against exact counts.
+
+The rows, texts and files built here are made up for the tests.
+"""
 
 import datetime as dt
 import re
