@@ -108,3 +108,17 @@ def test_ingest_splits_accepted_and_quarantined(spark, scratch):
     assert accepted_rows(spark, os.path.join(scratch, "ing")).count() == 2
     q = sorted((r.code_departement, r.reason) for r in quarantined_rows(spark, os.path.join(scratch, "ing")).collect())
     assert q == [("1", "nom_region"), ("x", "code_departement")]
+
+
+def test_csv_values_with_line_breaks_need_multi_line(spark, scratch):
+    path = _write(os.path.join(scratch, "ml.csv"), HEADER + '01,"Ain\nNord",84,A\n02,b,32,B\n')
+    rows = read_register_csv(spark, path, multi_line=True).collect()
+    assert [tuple(r) for r in rows] == [("01", "Ain\nNord", "84", "A"), ("02", "b", "32", "B")]
+
+
+def test_permissive_csv_keeps_short_lines_with_nulls(spark, scratch):
+    path = _write(os.path.join(scratch, "short.csv"), HEADER + "01,a,84,A\n02,b\n")
+    rows = read_register_csv(spark, path, mode="PERMISSIVE").collect()
+    assert [tuple(r) for r in rows] == [("01", "a", "84", "A"), ("02", "b", None, None)]
+    with pytest.raises(Exception):
+        read_register_csv(spark, path).collect()
