@@ -14,6 +14,8 @@ from tallyspark.operators.averages import (
     with_department_number,
     with_group_average,
 )
+from tallyspark.jobs.register_ingest import ingest_register
+from tallyspark.operators.columns import rename_column, select_columns
 from tallyspark.plans.tables import table
 from tallyspark.session import scratch_path
 from tallyspark.sources.parquet import write_and_read_back
@@ -36,8 +38,6 @@ def region_mean_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_average_renamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grouped mean under a working name, then renamed to ``avg_dep``."""
-    from tallyspark.operators.columns import rename_column
-
     return rename_column(region_mean_by_group(spark, tables_dir), "mean_dep", "avg_dep")
 
 
@@ -56,8 +56,6 @@ def departments_with_region_average(spark: SparkSession, tables_dir: str) -> Dat
 def region_average_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every register row reduced to ``code_region, avg_dep, nom_region``, where
     avg_dep is the mean over its region code."""
-    from tallyspark.operators.columns import select_columns
-
     return select_columns(
         departments_with_region_average(spark, tables_dir), ["code_region", "avg_dep", "nom_region"]
     )
@@ -91,6 +89,4 @@ def register_parquet_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
 def validated_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every register row with ``valid`` and ``reason``, after writing accepted
     and quarantined rows to separate folders under the checkpoint root."""
-    from tallyspark.jobs.register_ingest import ingest_register
-
     return ingest_register(spark, _register(spark, tables_dir), scratch_path(spark, "ingest"))
