@@ -18,17 +18,21 @@ def input_partitions(df: DataFrame) -> int | None:
         return None
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over all cores before CPU-heavy row work.
+def spread(df: DataFrame, pieces_per_split: int = 8) -> DataFrame:
+    """Spread an under-split input over the cores before CPU-heavy row work.
 
     A scan yields one task per file split; a table stored as a few large row
     groups gives fewer tasks than the cluster has cores, and tokenising then
-    runs on those few. Such an input is redistributed round-robin first. An
-    input that already has enough splits, as any large table does, is returned
-    unchanged, so no shuffle is added at scale.
+    runs on those few. Such an input is redistributed round-robin first, into
+    as many partitions as there are cores but at most ``pieces_per_split`` per
+    input split, so a small input on a large cluster does not become
+    thousands of tiny tasks. An input that already has enough splits, as any
+    large table does, is returned unchanged, so no shuffle is added at scale.
     """
     n = input_partitions(df)
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if n is not None and n < target:
+    if n is None:
+        return df
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max(n, 1) * pieces_per_split)
+    if n < target:
         return df.repartition(target)
     return df

@@ -64,3 +64,13 @@ def test_filters_reach_the_scan(spark, sf001):
     df = table(spark, sf001, "departements").where("code_region = '41'").select("code_departement")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(code_region), EqualTo(code_region,41)]" in plan
+
+
+def test_spread_only_splits_under_split_inputs(spark):
+    from tallyspark.operators.partitions import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == min(cores, 8)
+    many = spark.range(100).repartition(cores)
+    assert spread(many) is many
