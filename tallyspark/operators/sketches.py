@@ -4,12 +4,17 @@
   DataSketches ``hll_sketch_agg``), whose per-task state is one fixed-size
   binary sketch, merged across tasks. With ``lg_config_k=14`` the relative
   standard error is about 0.8%.
-* ``approx_top_words``: Misra-Gries frequent-item summaries, one per task,
-  added together. A summary with ``k`` counters under-counts any word by at
-  most n/(k+1), where n is the number of words its task saw, so the sum of all
-  summaries under-counts by at most N/(k+1) over the whole corpus of N words.
-  Every task keeps at most ``k`` counters plus one Arrow batch, and the shuffle
-  carries at most ``k`` rows per task.
+* ``approx_top_words``: Misra-Gries frequent-item summaries, one per task
+  (``mapInPandas``), added together. A summary with ``k`` counters
+  under-counts any word by at most n/(k+1), where n is the number of words
+  its task saw, so the sum of all summaries under-counts by at most N/(k+1)
+  over the whole corpus of N words. Every task keeps at most ``k`` counters
+  plus one Arrow batch, and the shuffle carries at most ``k`` rows per task.
+  The result always has n rows when the text has n distinct words.
+* ``approx_top_words_sketch``: Spark's built-in frequent-items sketch
+  (``approx_top_k``, Apache DataSketches), which stays in the JVM and is
+  faster, but reports only words it can vouch for: when the counts are flat
+  compared with ``max_items`` it returns fewer than n rows.
 """
 
 from __future__ import annotations
@@ -92,3 +97,23 @@ def approx_top_words(df: DataFrame, text: str = "value", n: int = 20, k: int = 2
     """
     ranked = top_words(frequent_word_summary(df, text, k, spares=n), n)
     return ranked.select("word", F.col("count").alias("est_count"))
+
+
+def approx_top_words_sketch(
+    df: DataFrame, text: str = "value", n: int = 20, max_items: int = 10_000
+) -> DataFrame:
+    """``word, est_count`` from Spark's built-in frequent-items sketch.
+
+    Each task builds a sketch tracking at most ``max_items`` words (at least
+    ``n``), merged in one final step, all in the JVM. Estimates are within a
+    few N/``max_items`` of the true counts. Only words the sketch can vouch
+    for are returned, so the result may have fewer than ``n`` rows when no
+    word stands out.
+    """
+    occ = word_occurrences(df, text)
+    top = occ.agg(
+        F.call_function("approx_top_k", F.col("word"), F.lit(n), F.lit(max_items)).alias("top")
+    )
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("est_count")
+    )

@@ -104,6 +104,25 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     assert r.n_occurrences == sum(exact.values())
 
 
+def test_sketch_top_words_error_bounds(spark, sf001):
+    lines, exact = _exact(spark, sf001)
+    n_total = sum(exact.values())
+    twentieth = sorted(exact.values(), reverse=True)[19]
+    # A small sketch forces evictions, so the bound is really exercised.
+    for max_items in (256, 10_000):
+        got = {
+            r.word: r.est_count
+            for r in sketches.approx_top_words_sketch(lines.repartition(4), n=20, max_items=max_items).collect()
+        }
+        assert len(got) <= 20
+        bound = 3.5 * n_total / max_items
+        for w, est in got.items():
+            assert abs(est - exact[w]) <= bound
+        for w, c in exact.items():
+            if c > twentieth + 2 * bound:
+                assert w in got
+
+
 def test_approx_top_words_error_bounds(spark, sf001):
     lines, exact = _exact(spark, sf001)
     n_total = sum(exact.values())
@@ -137,6 +156,8 @@ def test_approx_top_words_fills_n_rows_on_flat_counts(spark):
     got = sketches.approx_top_words(df, n=20, k=10).collect()
     assert len(got) == 20 and len({r.word for r in got}) == 20
     assert all(0 <= r.est_count <= 1 for r in got)
+    # The built-in sketch vouches for no word here.
+    assert sketches.approx_top_words_sketch(df, n=20, max_items=64).count() < 20
 
 
 def test_word_count_of_matches_python(spark):
