@@ -7,10 +7,15 @@ The package is organised by role:
 * ``functions`` - column expressions (department numbers, word splitting,
   row rendering, row fingerprints, rounding).
 * ``operators`` - DataFrame -> DataFrame transformations (averages, word
-  counts, register checks, reconciliation, ordering, sketches).
-* ``plans``     - the operators bound to a folder of Parquet tables.
-* ``jobs``      - end-to-end batch jobs that take input and output paths.
-* ``streaming`` - Structured Streaming versions of the counts and averages.
+  counts, delivery audits, register checks, reconciliation, ordering,
+  sketches, input spreading).
+* ``plans``     - the operators bound to a folder of Parquet tables, with
+  DuckDB SQL stating what each returns.
+* ``jobs``      - end-to-end batch jobs that take input and output paths
+  (``python -m tallyspark.jobs``).
+* ``streaming`` - Structured Streaming versions of the counts and averages
+  (``python -m tallyspark.streaming``).
+* ``testing``   - a table assertion for tests of Spark jobs.
 """
 
 __version__ = "0.1.0"
