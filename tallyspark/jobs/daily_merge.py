@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tallyspark.functions.times import utc_day
 from tallyspark.operators.wordcount import word_occurrences
 
-_MICROS_PER_DAY = 86_400_000_000
 _DAILY_SCHEMA = "word string, count bigint"
 _TABLE_SCHEMA = "word string, count bigint, last_day date"
 _LOG_SCHEMA = T.StructType(
@@ -48,13 +48,6 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
-def utc_day(ts_col: str) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(F.col(ts_col)) / F.lit(_MICROS_PER_DAY)).cast("int")
-    )
-
-
 def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/merged"
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.times import utc_day
 from tallyspark.functions.words import split_on_whitespace, words_in_pieces
 
 
@@ -71,6 +72,19 @@ def word_count_by(df: DataFrame, keys: Sequence[str], text: str = "value") -> Da
     )
 
 
+def word_count_per_day(
+    df: DataFrame, arrival: str = "loaded_at", text: str = "value"
+) -> DataFrame:
+    """``day, word, count``: word counts per UTC calendar day of arrival.
+
+    The day is taken from the instant itself, not the session time zone.
+    A day holding a large share of the lines is combined map-side like any
+    other key.
+    """
+    dated = df.select(utc_day(arrival).alias("day"), text)
+    return word_count_by(dated, ["day"], text)
+
+
 def word_file_frequency(df: DataFrame, file_col: str = "path", text: str = "value") -> DataFrame:
     """``word, n_books, count``: in how many files each word occurs, and how often.
 

@@ -37,6 +37,11 @@ def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wc.word_count_by(_lines(spark, tables_dir), ["path"])
 
 
+def word_count_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``day, word, count`` per UTC day of arrival (loaded_at)."""
+    return wc.word_count_per_day(_lines(spark, tables_dir))
+
+
 def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, n_books, count``."""
     return wc.word_file_frequency(_lines(spark, tables_dir))
