@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tallyspark.functions.times import utc_day
-from tallyspark.operators.wordcount import word_occurrences
+from tallyspark.operators.wordcount import word_count_per_day
 
 _DAILY_SCHEMA = "word string, count bigint"
 _TABLE_SCHEMA = "word string, count bigint, last_day date"
@@ -86,16 +86,12 @@ def land_daily_counts(
     """Count words per arrival day in one pass and land them in a new folder
     ``landed/run-<id>/day=<d>/``: the given ``days``, or every day not in
     ``skip``. Returns the folder."""
-    dated = lines.select(utc_day(arrival).alias("day"), "value")
+    day = utc_day(arrival)
     if days is not None:
-        dated = dated.where(F.col("day").isin(list(days)))
+        lines = lines.where(day.isin(list(days)))
     elif skip:
-        dated = dated.where(~F.col("day").isin(sorted(skip)))
-    counts = (
-        word_occurrences(dated, keep=["day"])
-        .groupBy("day", "word")
-        .agg(F.count(F.lit(1)).cast("long").alias("count"))
-    )
+        lines = lines.where(~day.isin(sorted(skip)))
+    counts = word_count_per_day(lines, arrival).withColumn("count", F.col("count").cast("long"))
     folder = f"{root.rstrip('/')}/landed/run-{uuid.uuid4().hex}"
     # One file per day: the counts are already aggregated, so this second
     # shuffle moves at most a day's vocabulary to one task, however many
