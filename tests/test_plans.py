@@ -74,3 +74,28 @@ def test_spread_only_splits_under_split_inputs(spark):
     assert spread(one).rdd.getNumPartitions() == min(cores, 8)
     many = spark.range(100).repartition(cores)
     assert spread(many) is many
+
+
+def test_word_splitting_stays_in_generated_code(spark, sf001):
+    df = words.word_count(spark, sf001)
+    df.collect()
+    # Adaptive execution shows the code-generation stages in the final plan.
+    plan = _plan(df).split("Initial Plan")[0]
+    # Generate, the empty-word filter and the partial count share one codegen stage.
+    stage = [line for line in plan.split("\n") if "partial_count" in line][0]
+    assert stage.lstrip(" :+-").startswith("*(")
+    assert any(line.lstrip(" :+-").startswith("*(") and "Generate" in line for line in plan.split("\n"))
+
+
+def test_register_csv_scan_reads_only_the_columns_used(spark, scratch):
+    import os
+
+    from tallyspark.operators.register_checks import region_average
+    from tallyspark.sources.register import read_register_csv
+
+    path = os.path.join(scratch, "r.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("code_departement,nom_departement,code_region,nom_region\n01,a,84,A\n")
+    plan = _plan(region_average(read_register_csv(spark, path)))
+    read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "nom_departement" not in read_schema and "code_departement" in read_schema
