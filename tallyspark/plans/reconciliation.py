@@ -75,6 +75,15 @@ def column_mismatch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.column_mismatch_counts(*_pair(spark, tables_dir), key="row_id")
 
 
+def column_mismatch_counts_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-column mismatch counts after rounding amount and ratio to two
+    places, so that only changes of a cent or more count."""
+    actual, expected = _pair(spark, tables_dir)
+    return rc.column_mismatch_counts(
+        round_numeric(actual, SCALE), round_numeric(expected, SCALE), key="row_id"
+    )
+
+
 def checksum_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.checksum_compare(*_pair(spark, tables_dir))
 
