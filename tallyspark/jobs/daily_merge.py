@@ -1,27 +1,22 @@
-"""Daily word-count merge into a cumulative table.
+"""Daily word counts, merged into a cumulative table.
 
     spark-submit --py-files tallyspark.zip tallyspark/jobs/__main__.py daily-merge <lines-parquet> <table-root> [YYYY-MM-DD ...]
 
 Every day the lines that arrived that day (UTC calendar day of ``loaded_at``)
-are counted and added into a cumulative ``word, count, last_day`` table.
+are counted and merged into a cumulative ``word, count, last_day`` table.
 
 Layout under ``table_root``:
 
-* ``landed/run-<id>/day=<d>/`` - the words counted for arrival day d by one run.
-* ``versions/<n>-<id>/``       - the cumulative table after the n-th merge.
-* ``merged/``                  - one row per merged day: ``day, version, folder``.
-
-A run lands the counts of all the days it will merge in one aggregation over
-the lines, then merges the days one at a time, in day order: each merge
-writes the next version into a new folder. The merged days and their folders
-are then appended to the log, every ``commit_every`` days and at the end of
-the run. The log is the commit point: a version is used only once the log
-names it. A day already recorded is skipped, so rerunning a day changes
-nothing; days whose run failed before recording them are simply redone into
-new folders. Nothing is ever overwritten or deleted; folders of
-failed runs are never referenced and can be removed by an operator. The
-upsert is a union of the previous version with the day's counts grouped by
-word: one shuffle, partial sums before it.
+* ``counts/run=<id>/day=<d>/`` - the words of arrival day d, as one run counted them.
+* ``merged/``                  - one row per merge: ``day, version, folder``.
+
+A day's merge costs only that day's words: its counts stay a set of their own,
+and readers add up the current sets by word. The log says which set of a day is
+current, namely the one with the highest version. It is the commit point: a set
+is used only once the log names it. Merging a day again replaces its set, so a
+rerun with the same lines changes nothing, and one with more lines counts the
+late ones too. Nothing is ever overwritten or deleted; sets that the log doesn't
+name, or no longer, can be removed by an operator.
 """
 
 from __future__ import annotations
@@ -37,13 +32,12 @@ from pyspark.sql.utils import AnalysisException
 from tallyspark.functions.times import utc_day
 from tallyspark.operators.wordcount import word_count_per_day
 
-_DAILY_SCHEMA = "word string, count bigint"
 _TABLE_SCHEMA = "word string, count bigint, last_day date"
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("day", T.DateType(), False),
         T.StructField("version", T.IntegerType(), False),
-        T.StructField("folder", T.StringType(), False),
+        T.StructField("folder", T.StringType(), True),
     ]
 )
 
@@ -52,51 +46,38 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/merged"
 
 
-def _versions_root(root: str) -> str:
-    return f"{root.rstrip('/')}/versions"
+def _counts_root(root: str) -> str:
+    return f"{root.rstrip('/')}/counts"
 
 
-def merged_days(spark: SparkSession, root: str) -> DataFrame:
-    """``day, version, folder`` for every merged day (empty before the first)."""
+def merge_log(spark: SparkSession, root: str) -> DataFrame:
+    """``day, version, folder`` for every merge (empty before the first)."""
     try:
         return spark.read.schema(_LOG_SCHEMA).parquet(_log_path(root))
     except AnalysisException:
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 
-class MergeState:
-    """Merged days and the latest version; the log has one row per merged day,
-    so it is small metadata, not data."""
+def merged_days(spark: SparkSession, root: str) -> DataFrame:
+    """``day, version, folder`` of the current counts of every merged day.
 
-    def __init__(self, spark: SparkSession, root: str):
-        rows = merged_days(spark, root).collect()
-        self.days = {r.day for r in rows}
-        latest = max(rows, key=lambda r: r.version, default=None)
-        self.version = latest.version if latest else 0
-        self.folder = latest.folder if latest else None
+    ``folder`` is null for a day without words.
+    """
+    latest = F.max(F.struct("version", "folder")).alias("latest")
+    return merge_log(spark, root).groupBy("day").agg(latest).select("day", "latest.*")
 
 
 def land_daily_counts(
-    lines: DataFrame,
-    root: str,
-    days: list[dt.date] | None = None,
-    arrival: str = "loaded_at",
-    skip: set[dt.date] | None = None,
+    lines: DataFrame, root: str, days: list[dt.date] | None = None, arrival: str = "loaded_at"
 ) -> str:
-    """Count words per arrival day in one pass and land them in a new folder
-    ``landed/run-<id>/day=<d>/``: the given ``days``, or every day not in
-    ``skip``. Returns the folder."""
-    day = utc_day(arrival)
+    """Count the words of each arrival day in one pass over ``lines``, into a
+    new folder with a sub-folder per day. Returns the folder."""
     if days is not None:
-        lines = lines.where(day.isin(list(days)))
-    elif skip:
-        lines = lines.where(~day.isin(sorted(skip)))
+        lines = lines.where(utc_day(arrival).isin(list(days)))
     counts = word_count_per_day(lines, arrival).withColumn("count", F.col("count").cast("long"))
-    folder = f"{root.rstrip('/')}/landed/run-{uuid.uuid4().hex}"
-    # One file per day: the counts are already aggregated, so this second
-    # shuffle moves at most a day's vocabulary to one task, however many
-    # lines the day had, and each merge then reads a single file.
-    counts.repartition("day").write.partitionBy("day").parquet(folder)
+    folder = f"{_counts_root(root)}/run={uuid.uuid4().hex}"
+    # A file or a few per day; a day with very many words is split.
+    counts.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
     return folder
 
 
@@ -110,56 +91,17 @@ def landed_days(spark: SparkSession, landed: str) -> list[dt.date]:
 
 
 def cumulative_table(spark: SparkSession, root: str) -> DataFrame:
-    """The cumulative ``word, count, last_day`` table after the latest merge."""
-    state = MergeState(spark, root)
-    if state.folder is None:
+    """The cumulative ``word, count, last_day`` table of all merged days."""
+    folders = [r.folder for r in merged_days(spark, root).collect() if r.folder]
+    if not folders:
         return spark.createDataFrame([], _TABLE_SCHEMA)
-    return spark.read.schema(_TABLE_SCHEMA).parquet(state.folder)
-
-
-def _commit(spark: SparkSession, root: str, entries: list[tuple[dt.date, int, str]]) -> None:
-    """Append merged days to the log, making their versions current."""
-    if entries:
-        spark.createDataFrame(entries, _LOG_SCHEMA).write.mode("append").parquet(_log_path(root))
-
-
-def merge_day(
-    spark: SparkSession,
-    root: str,
-    landed: str,
-    day: dt.date,
-    state: MergeState,
-    pending: list[tuple[dt.date, int, str]] | None = None,
-) -> MergeState:
-    """Upsert the landed counts of ``day`` into the cumulative table.
-
-    Writes the next version into a new folder. The log entry is added to
-    ``pending`` for a later commit, or committed at once when ``pending`` is
-    None. A day already merged is skipped. Returns the updated state.
-    """
-    if day in state.days:
-        return state
-    today = (
-        spark.read.schema(_DAILY_SCHEMA)
-        .parquet(f"{landed}/day={day.isoformat()}")
-        .withColumn("last_day", F.lit(day).cast("date"))
-    )
-    if state.folder is not None:
-        previous = spark.read.schema(_TABLE_SCHEMA).parquet(state.folder)
-        today = previous.unionByName(today)
-    merged = today.groupBy("word").agg(
-        F.sum("count").cast("long").alias("count"), F.max("last_day").alias("last_day")
+    counts = spark.read.schema("word string, count bigint, day date")
+    return (
+        counts.option("basePath", _counts_root(root))
+        .parquet(*folders)
+        .groupBy("word")
+        .agg(F.sum("count").cast("long").alias("count"), F.max("day").alias("last_day"))
     )
-    version = state.version + 1
-    folder = f"{_versions_root(root)}/{version:06d}-{uuid.uuid4().hex}"
-    merged.write.parquet(folder)
-    if pending is None:
-        _commit(spark, root, [(day, version, folder)])
-    else:
-        pending.append((day, version, folder))
-    state.days = state.days | {day}
-    state.version, state.folder = version, folder
-    return state
 
 
 def merge_days(
@@ -168,31 +110,20 @@ def merge_days(
     root: str,
     days: list[dt.date] | None = None,
     arrival: str = "loaded_at",
-    commit_every: int = 30,
 ) -> DataFrame:
     """Merge ``days`` (default: every arrival day in ``lines``) one at a time
     in day order and return the cumulative table.
 
-    Days already merged are neither landed nor merged again. Without ``days``,
-    every other day is landed in one pass over the lines and the list of days
-    is read back from the landed counts. Merged days are committed to the log
-    every ``commit_every`` days and at the end, which bounds the work a failed
-    run has to redo.
+    ``lines`` must hold all lines of these days so far, since a day's new
+    counts replace its earlier ones. A given day without lines is recorded as
+    merged with no words. A run that fails keeps the days it had recorded.
     """
-    state = MergeState(spark, root)
-    if days is None:
-        landed = land_daily_counts(lines, root, arrival=arrival, skip=state.days)
-        todo = [d for d in landed_days(spark, landed) if d not in state.days]
-    else:
-        todo = sorted(d for d in set(days) if d not in state.days)
-        if not todo:
-            return cumulative_table(spark, root)
-        landed = land_daily_counts(lines, root, todo, arrival)
-    pending: list[tuple[dt.date, int, str]] = []
-    for day in todo:
-        state = merge_day(spark, root, landed, day, state, pending)
-        if len(pending) >= commit_every:
-            _commit(spark, root, pending)
-            pending = []
-    _commit(spark, root, pending)
+    landed = land_daily_counts(lines, root, days, arrival)
+    found = landed_days(spark, landed)
+    version = merge_log(spark, root).agg(F.max("version")).first()[0] or 0
+    for day in sorted(set(found if days is None else days)):
+        version += 1
+        folder = f"{landed}/day={day.isoformat()}" if day in found else None
+        entry = spark.createDataFrame([(day, version, folder)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(_log_path(root))
     return cumulative_table(spark, root)

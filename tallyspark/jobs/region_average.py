@@ -6,7 +6,7 @@ Reads the register as comma-separated UTF-8 with a header and all-text
 columns, computes one row per (code_region, nom_region) with the mean of the
 all-digit department codes, and writes ``code_region, avg_dep, nom_region`` as
 Parquet. The plan is scan -> partial mean -> one shuffle -> final mean ->
-write; the fourth CSV column is pruned at the scan.
+write. Malformed lines and wrong headers stop the job.
 """
 
 from __future__ import annotations

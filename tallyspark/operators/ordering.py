@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.partitions import input_partitions
+from tallyspark.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -45,18 +45,16 @@ def with_positions(df: DataFrame, num_partitions: int | None = None) -> DataFram
     over several ranges) and sorted within each partition, so partition i
     holds the i-th slice of the order. A row's
     position is the number of rows in earlier partitions plus its index in its
-    own. The per-partition counts come from the same shuffle (Spark reuses the
-    exchange) and form a table with one row per partition, which is broadcast;
-    its size is bounded by the partition count, not by the data. No step
-    gathers the rows into one task.
+    own. The sorted rows are written to the shared checkpoint folder once, so
+    that counts and rows always come from the same ranges. The counts form a
+    table with one row per partition, which is broadcast; its size is bounded by
+    the partition count, not by the data. No step gathers the rows into one
+    task. There are ``num_partitions`` ranges, or else as many as the session's
+    shuffle partitions.
     """
     spark = df.sparkSession
-    # At least as many ranges as input splits, so a range is no bigger than a
-    # scan split on average however large the table is; the offsets table
-    # then has one row per range.
-    n = num_partitions or max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), input_partitions(df) or 0
-    )
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
     cols = sorted(df.columns)
     tied, keys = _with_tie_break(df, cols)
     ordered = (
@@ -64,6 +62,7 @@ def with_positions(df: DataFrame, num_partitions: int | None = None) -> DataFram
         .sortWithinPartitions(*keys)
         .withColumn("__id", F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright("__id", _ROW_BITS))
+        .checkpoint()
     )
     sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(

@@ -16,7 +16,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,20 +162,25 @@ def diff_report(
     """Per side with differences: ``side, n_rows, examples``.
 
     ``examples`` joins the side's ``n`` smallest rendered rows (``[v1,v2,...]``,
-    columns in name order, null as ``null``) with `` ; ``. The per-side
-    top-``n`` is a ranking window with a filter, which Spark turns into a
-    partial per-task limit before the shuffle, so each task sends at most
-    ``n`` rows per side however many rows differ.
+    columns in name order, null as ``null``) with `` ; ``.
     """
     diff = table_diff(actual, expected, scale=scale)
     cols = [c for c in diff.columns if c != "side"]
-    rendered = diff.select("side", render_row(diff, cols).alias("row_text"))
+    return report_rendered(diff.select("side", render_row(diff, cols).alias("row_text")), n)
+
+
+def report_rendered(rendered: DataFrame, n: int = 20) -> DataFrame:
+    """The report of :func:`diff_report` from rows ``side, row_text``.
+
+    Each side's examples are an ordered limit, so a task sends at most ``n``
+    rows per side however many rows differ, and whatever ``n`` is.
+    """
     counts = rendered.groupBy("side").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    ranked = rendered.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("side").orderBy("row_text"))
+    first, second = (
+        rendered.where(F.col("side") == side).orderBy("row_text").limit(n) for side in ("unexpected", "missing")
     )
     examples = (
-        ranked.where(F.col("__rank") <= n)
+        first.union(second)
         .groupBy("side")
         .agg(F.array_join(F.sort_array(F.collect_list("row_text")), " ; ").alias("examples"))
     )

@@ -34,12 +34,16 @@ def approx_distinct_words(df: DataFrame, text: str = "value", lg_config_k: int =
 
     The sketch is one binary value per task, so the partial aggregate stays
     small; Spark's ``approx_count_distinct`` would carry over a thousand
-    buffer columns at a comparable accuracy.
+    buffer columns at a comparable accuracy. The tasks' sketches are united in
+    two steps, so that the last task gets at most 256 of them.
     """
-    occ = word_occurrences(df, text)
-    return occ.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("long").alias("n_words_approx"),
-        F.count(F.lit(1)).cast("long").alias("n_occurrences"),
+    occ = word_occurrences(df, text).withColumn("__bucket", F.spark_partition_id() % 256)
+    parts = occ.groupBy("__bucket").agg(
+        F.hll_sketch_agg("word", lg_config_k).alias("sketch"), F.count(F.lit(1)).alias("n")
+    )
+    return parts.agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("long").alias("n_words_approx"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_occurrences"),
     )
 
 

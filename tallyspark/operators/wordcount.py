@@ -166,7 +166,7 @@ def first_delivery(
     """One row per line identity: the text of its earliest delivery.
 
     ``min_by`` over (arrival, tie_break) is an ordinary aggregate with a
-    partial step, so duplicates are resolved without sorting or windowing.
+    partial step, so repeated deliveries are combined before the shuffle.
     """
     return df.groupBy(*identity).agg(
         F.min_by(F.col(text), F.struct(F.col(arrival), F.col(tie_break))).alias(text)

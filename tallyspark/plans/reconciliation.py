@@ -8,6 +8,7 @@ columns have the same names and types in another order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.functions.rounding import round_numeric
 from tallyspark.functions.rows import render_row
@@ -15,6 +16,7 @@ from tallyspark.operators import ordering
 from tallyspark.operators import reconcile as rc
 from tallyspark.operators.columns import sort_columns
 from tallyspark.plans.tables import table
+from tallyspark.session import scratch_path
 
 SCALE = 2
 REPORT_COLUMNS = ["code_region", "label", "row_id"]
@@ -114,3 +116,21 @@ def actual_rendered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``row_text`` for every actual row over code_region, label, row_id."""
     actual = table(spark, tables_dir, "actual_rows")
     return actual.select(render_row(actual, REPORT_COLUMNS).alias("row_text"))
+
+
+def diff_report_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report over all columns after rounding amount and ratio.
+
+    Every differing row is written out, rendered and with its side, before the
+    report is made from what was written.
+    """
+    diff = table_diff_approx(spark, tables_dir)
+    shown = {
+        "amount": F.format_string("%.2f", "amount"),
+        "ratio": F.format_string("%.2f", F.col("ratio").cast("double")),
+        "tags": F.concat(F.lit("["), F.array_join("tags", ",", "null"), F.lit("]")),
+    }
+    texts = diff.select("side", *(F.when(F.col(c).isNotNull(), shown.get(c, F.col(c))).alias(c) for c in diff.columns if c != "side"))
+    path = scratch_path(spark, "differing-rows")
+    texts.select("side", render_row(texts, sorted(set(texts.columns) - {"side"})).alias("row_text")).write.parquet(path)
+    return rc.report_rendered(spark.read.parquet(path), n=20)

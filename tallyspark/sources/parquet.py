@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import is_remote
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +51,8 @@ class OutputExistsError(FileExistsError):
     """The output folder already holds a published result."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path for it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -67,23 +69,23 @@ def publish_parquet(
 
     The data goes to a new staging folder beside ``output`` (same file
     system, so the final step is a rename, which is atomic on HDFS and local
-    disks). An existing ``output`` is never replaced: the call raises
+    disks; object stores copy file by file, so a reader there may see a part of
+    the result for a moment). An existing ``output`` is never replaced: the call raises
     ``OutputExistsError`` before writing. A rerun after a failed attempt
     therefore leaves exactly one complete output.
     """
     output = output.rstrip("/")
-    try:
-        fs, target = _hadoop_path(spark, output)
-    except Exception:
-        # No JVM gateway (for example a Spark Connect session): write in place,
-        # still refusing an existing folder.
+    if is_remote():
+        # A Spark Connect session has no JVM gateway: write in place, still
+        # refusing an existing folder.
         write_parquet(df, output, partition_by=partition_by)
         return
+    fs, target = hadoop_path(spark, output)
     if fs.exists(target):
         raise OutputExistsError(f"{output} already exists; choose a new output path")
     staging = f"{output}.staging-{uuid.uuid4().hex}"
     write_parquet(df, staging, partition_by=partition_by)
-    _, staged = _hadoop_path(spark, staging)
+    _, staged = hadoop_path(spark, staging)
     if fs.exists(target) or not fs.rename(staged, target):
         raise OutputExistsError(
             f"could not move the finished result {staging} to {output}; it is complete and kept there"

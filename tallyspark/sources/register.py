@@ -27,6 +27,10 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: A control character that no register holds. With the default, empty text, the
+#: reader would turn quoted empty fields into nulls.
+_NO_TEXT = "\u0001"
+
 
 def read_register_csv(
     spark: SparkSession,
@@ -37,8 +41,10 @@ def read_register_csv(
 ) -> DataFrame:
     """Read a register from CSV files (any Hadoop path, folder or glob).
 
-    Leading and trailing spaces inside fields are kept. An empty field reads as
-    null. ``multi_line`` is only needed when quoted values contain line breaks;
+    Leading and trailing spaces inside fields are kept. A field with nothing in
+    it reads as null, and a quoted empty one (``""``) as empty text. Every line
+    is parsed whole, also when only some columns are used, so that a wrong
+    number of fields or a wrong header name never goes unnoticed. ``multi_line`` is only needed when quoted values contain line breaks;
     it stops Spark from splitting a file across tasks, so it is off by default.
     ``mode="FAILFAST"`` stops on a line that does not parse into four fields;
     ``"PERMISSIVE"`` reads it with the missing fields null instead.
@@ -46,6 +52,8 @@ def read_register_csv(
     return (
         spark.read.options(**_CSV_OPTIONS)
         .option("enforceSchema", "false")
+        .option("columnPruning", "false")
+        .option("nullValue", _NO_TEXT)
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", mode)
         .schema(schema)

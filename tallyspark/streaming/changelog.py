@@ -14,7 +14,7 @@ row per key. Nothing is ever overwritten or deleted.
 Every ``compact_every`` batches the sink also folds the log into a snapshot,
 ``_snapshots/upto=<n>/attempt=<id>`` (folders starting with ``_`` are
 invisible to readers of the log itself). A reader then combines the newest
-snapshot with the batches after it, so the cost of a read stays bounded
+complete snapshot with the batches after it, so the cost of a read stays bounded
 however long the stream runs.
 """
 
@@ -23,39 +23,43 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.sources.parquet import hadoop_path
+
 
 def _snapshot_root(path: str) -> str:
     return f"{path.rstrip('/')}/_snapshots"
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """The batch id of the newest snapshot, or None before the first one."""
-    try:
-        snapshots = spark.read.parquet(_snapshot_root(path))
-    except AnalysisException:
-        return None
-    return snapshots.agg(F.max("upto")).collect()[0][0]
+def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> tuple[int, str] | None:
+    """The batch id and folder of the newest complete snapshot, if there is one.
+
+    Only folders that Spark has marked as complete count; a writer that died
+    leaves one without the mark. ``before`` limits the search to older batches.
+    """
+    fs, pattern = hadoop_path(spark, f"{_snapshot_root(path)}/upto=*/attempt=*/_SUCCESS")
+    folders = [status.getPath().getParent() for status in fs.globStatus(pattern) or []]
+    found = [(int(folder.getParent().getName().partition("=")[2]), folder.toString()) for folder in folders]
+    return max((f for f in found if before is None or f[0] < before), default=None)
 
 
 def read_current(
-    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], before: int | None = None
 ) -> DataFrame:
     """The latest values of every key in a changelog folder.
 
     Keys may be null; a null key is a key of its own. ``max_by`` is a partial
     aggregate, so a key updated in very many batches is combined map-side.
+    ``before`` leaves out snapshots of that batch and later ones.
     """
     log = spark.read.parquet(path).select(*keys, *values, "batch_id")
-    upto = latest_snapshot(spark, path)
-    if upto is not None:
-        # A replayed compaction leaves identical copies; they collapse below.
-        snapshot = spark.read.parquet(f"{_snapshot_root(path)}/upto={upto}")
+    snapshot = latest_snapshot(spark, path, before)
+    if snapshot:
+        upto, folder = snapshot
         log = log.where(F.col("batch_id") > upto).unionByName(
-            snapshot.select(*keys, *values, F.lit(upto).cast("int").alias("batch_id"))
+            spark.read.parquet(folder).select(*keys, *values, F.lit(upto).cast("int").alias("batch_id"))
         )
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("__latest")
@@ -84,5 +88,5 @@ class ChangelogSink:
         batch.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             spark = batch.sparkSession
-            current = read_current(spark, self.path, self.keys, self.values)
+            current = read_current(spark, self.path, self.keys, self.values, before=batch_id)
             current.write.parquet(f"{_snapshot_root(self.path)}/upto={batch_id}/attempt={attempt}")

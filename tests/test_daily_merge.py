@@ -1,4 +1,4 @@
-"""The daily merge adds each day once, in day order, and reruns change nothing.
+"""The daily merge counts each day once, however often and when it is merged.
 
 The rows, texts and files built here are made up for the tests.
 """
@@ -25,37 +25,58 @@ ROWS = [
 ]
 
 
-def test_merges_days_once_and_in_order(spark, scratch):
+def _counts(df):
+    return {r.word: (r["count"], r.last_day) for r in df.collect()}
+
+
+def test_merges_days_in_order_and_reruns_change_nothing(spark, scratch):
     root = os.path.join(scratch, "cumulative")
     lines = spark.createDataFrame(ROWS, LINE_SCHEMA)
-    dm.merge_days(spark, lines, root, [D1])
-    first = {r.word: (r["count"], r.last_day) for r in dm.cumulative_table(spark, root).collect()}
-    assert first == {"un": (1, D1), "deux": (2, D1), "trois": (1, D1)}
-    # Merging D1 again, then the rest, adds D1 only once.
-    dm.merge_days(spark, lines, root, [D1, D2, D3])
-    dm.merge_days(spark, lines, root)
-    got = {r.word: (r["count"], r.last_day) for r in dm.cumulative_table(spark, root).collect()}
+    first = dm.merge_days(spark, lines, root, [D1])
+    assert _counts(first) == {"un": (1, D1), "deux": (2, D1), "trois": (1, D1)}
+    dm.merge_days(spark, lines, root, [D3, D1, D2])
+    got = _counts(dm.merge_days(spark, lines, root))
     words = Counter(w for r in ROWS for w in r[3].split())
     assert {w: c for w, (c, _) in got.items()} == dict(words)
     assert got["un"][1] == D3 and got["trois"][1] == D1 and got["quatre"][1] == D3
-    log = sorted((r.day, r.version, r.folder) for r in dm.merged_days(spark, root).collect())
-    assert [(d, v) for d, v, _ in log] == [(D1, 1), (D2, 2), (D3, 3)]
-    assert len({f for _, _, f in log}) == 3
+    log = sorted((r.version, r.day) for r in dm.merge_log(spark, root).collect())
+    assert log == list(zip(range(1, 8), [D1, D1, D2, D3, D1, D2, D3]))
+
+
+def test_lines_after_a_days_first_merge_are_counted(spark, scratch):
+    root = os.path.join(scratch, "cumulative")
+    early = spark.createDataFrame(ROWS[:1], LINE_SCHEMA)
+    assert _counts(dm.merge_days(spark, early, root, [D1])) == {"un": (1, D1), "deux": (1, D1)}
+    whole_day = spark.createDataFrame(ROWS, LINE_SCHEMA)
+    assert _counts(dm.merge_days(spark, whole_day, root, [D1])) == {"un": (1, D1), "deux": (2, D1), "trois": (1, D1)}
+
+
+def test_a_day_without_lines_is_recorded(spark, scratch):
+    root = os.path.join(scratch, "cumulative")
+    lines = spark.createDataFrame(ROWS, LINE_SCHEMA)
+    quiet = dt.date(2026, 2, 1)
+    assert dm.merge_days(spark, lines, root, [quiet]).count() == 0
+    assert _counts(dm.merge_days(spark, lines, root, [D2])) == {"un": (1, D2)}
+    assert [(r.day, r.folder is None) for r in dm.merged_days(spark, root).orderBy("day").collect()] == [(D2, False), (quiet, True)]
 
 
-def test_a_failed_merge_is_redone_without_touching_its_leftovers(spark, scratch):
+def test_a_days_counts_hold_only_that_days_words(spark, scratch):
     root = os.path.join(scratch, "cumulative")
     lines = spark.createDataFrame(ROWS, LINE_SCHEMA)
     dm.merge_days(spark, lines, root, [D1])
-    # A merge of D2 that wrote its version folder but died before logging it.
-    state = dm.MergeState(spark, root)
-    landed = dm.land_daily_counts(lines, root, [D2])
-    orphan = os.path.join(root, "versions", "000002-orphan")
-    spark.read.parquet(state.folder).write.parquet(orphan)
     dm.merge_days(spark, lines, root, [D2])
-    assert os.path.isdir(orphan) and os.path.isdir(landed)
-    got = {r.word: r["count"] for r in dm.cumulative_table(spark, root).collect()}
-    assert got == {"un": 2, "deux": 2, "trois": 1}
+    folder = dm.merged_days(spark, root).where(dm.F.col("day") == D2).first().folder
+    assert [tuple(r) for r in spark.read.parquet(folder).collect()] == [("un", 1)]
+
+
+def test_counts_that_were_never_recorded_are_ignored(spark, scratch):
+    root = os.path.join(scratch, "cumulative")
+    lines = spark.createDataFrame(ROWS, LINE_SCHEMA)
+    dm.merge_days(spark, lines, root, [D1])
+    landed = dm.land_daily_counts(lines, root, [D2])
+    assert _counts(dm.cumulative_table(spark, root))["un"] == (1, D1)
+    assert _counts(dm.merge_days(spark, lines, root, [D2]))["un"] == (2, D2)
+    assert os.path.isdir(landed)
 
 
 def test_utc_day_ignores_session_time_zone(spark):
@@ -65,11 +86,3 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.select(dm.utc_day("t").alias("d")).collect()[0].d == D1
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def test_commits_in_groups_give_the_same_table(spark, scratch):
-    lines = spark.createDataFrame(ROWS, LINE_SCHEMA)
-    one = dm.merge_days(spark, lines, os.path.join(scratch, "one"), commit_every=1)
-    grouped = dm.merge_days(spark, lines, os.path.join(scratch, "grouped"), commit_every=2)
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, grouped.collect()))
-    assert dm.merged_days(spark, os.path.join(scratch, "grouped")).count() == 3

@@ -2,6 +2,9 @@
 shuffle, scans read only the columns used, and nothing runs in Python
 unless the operator is a sketch."""
 
+import pytest
+
+from tallyspark.operators.reconcile import diff_report
 from tallyspark.plans import departments, reconciliation, words
 from tallyspark.plans.tables import table
 
@@ -38,9 +41,11 @@ def test_table_diff_is_one_shuffle_over_both_tables(spark, sf001):
     assert "Python" not in plan
 
 
-def test_diff_report_limits_each_task_before_the_shuffle(spark, sf001):
-    plan = _plan(reconciliation.diff_report(spark, sf001))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+@pytest.mark.parametrize("n", [20, 2000])
+def test_diff_report_examples_are_a_bounded_top_n(spark, sf001, n):
+    actual, expected = (table(spark, sf001, t).select("row_id", "label") for t in ("actual_rows", "expected_rows"))
+    plan = _plan(diff_report(actual, expected, n=n))
+    assert plan.count(f"TakeOrderedAndProject(limit={n}") == 2 and "Window" not in plan
 
 
 def test_top_words_is_a_bounded_top_n(spark, sf001):
@@ -51,8 +56,8 @@ def test_top_words_is_a_bounded_top_n(spark, sf001):
 def test_sort_rows_has_no_single_partition_sort(spark, sf001):
     plan = _plan(reconciliation.expected_in_order(spark, sf001))
     # Only the per-partition offsets (one row per partition) are gathered.
-    assert "rangepartitioning" in plan
-    assert "BroadcastExchange" in plan
+    assert plan.count("SinglePartition") == 1 and "BroadcastExchange" in plan
+    assert plan.index("Window") < plan.index("SinglePartition") < plan.index("HashAggregate(keys=[__part")
 
 
 def test_with_group_average_does_not_use_a_window(spark, sf001):
@@ -66,14 +71,14 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(code_region), EqualTo(code_region,41)]" in plan
 
 
-def test_spread_only_splits_under_split_inputs(spark):
-    from tallyspark.operators.partitions import spread
+def test_word_queries_never_deal_out_their_lines(spark, sf001):
+    for query in (words.word_count, words.tokenized_lines, words.word_file_frequency, words.text_file_stats):
+        assert "RoundRobin" not in _plan(query(spark, sf001))
+
 
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == min(cores, 8)
-    many = spark.range(100).repartition(cores)
-    assert spread(many) is many
+def test_distinct_word_sketches_are_united_in_two_steps(spark, sf001):
+    plan = _plan(words.approx_distinct_words(spark, sf001))
+    assert plan.count("hashpartitioning(__bucket") == 1 and "hll_union_agg" in plan
 
 
 def test_word_splitting_stays_in_generated_code(spark, sf001):
@@ -85,17 +90,3 @@ def test_word_splitting_stays_in_generated_code(spark, sf001):
     stage = [line for line in plan.split("\n") if "partial_count" in line][0]
     assert stage.lstrip(" :+-").startswith("*(")
     assert any(line.lstrip(" :+-").startswith("*(") and "Generate" in line for line in plan.split("\n"))
-
-
-def test_register_csv_scan_reads_only_the_columns_used(spark, scratch):
-    import os
-
-    from tallyspark.operators.register_checks import region_average
-    from tallyspark.sources.register import read_register_csv
-
-    path = os.path.join(scratch, "r.csv")
-    with open(path, "w", encoding="utf-8") as f:
-        f.write("code_departement,nom_departement,code_region,nom_region\n01,a,84,A\n")
-    plan = _plan(region_average(read_register_csv(spark, path)))
-    read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
-    assert "nom_departement" not in read_schema and "code_departement" in read_schema

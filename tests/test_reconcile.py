@@ -230,3 +230,16 @@ def test_positions_with_a_large_group_of_identical_rows(spark):
     # The copies are cut into several ranges rather than all sent to one.
     spread_over = out.where(F.col("s") == "same").select(F.spark_partition_id().alias("p")).distinct().count()
     assert spread_over > 1
+
+
+def test_positions_do_not_depend_on_a_reused_shuffle(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(10**6), float(i), "s", None) for i in range(20_000)]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        out = ordering.with_positions(spark.createDataFrame(rows, SCHEMA).repartition(7), num_partitions=5).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    ordered = sorted(out, key=lambda r: r.position)
+    assert [r.position for r in ordered] == list(range(1, 20_001))
+    assert [r.id for r in ordered] == sorted(r[0] for r in rows)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from tallyspark.functions.codes import department_number
+from tallyspark.jobs.region_average import region_average_job
 from tallyspark.operators.averages import group_average, with_department_number, with_group_average
 from tallyspark.operators.columns import rename_column, select_columns, sort_columns
 from tallyspark.operators.register_checks import (
@@ -164,3 +165,29 @@ def test_region_average_normalised_repairs_codes_and_names(spark):
         None: (None, 10.0, 1, 0),
         "98": ("Orsa", None, 1, 0),
     }
+
+
+HEADER = "code_departement,nom_departement,code_region,nom_region\n"
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        HEADER + "01,a,84,A\n02,b\n",
+        HEADER + "01,a,84,A\n03,b,x,84,A\n",
+        HEADER.replace("nom_departement", "other") + "01,a,84,A\n",
+    ],
+    ids=["short line", "long line", "wrong name of an unused column"],
+)
+def test_region_average_job_stops_on_malformed_input(spark, scratch, text):
+    with open(f"{scratch}/register.csv", "w", encoding="utf-8") as f:
+        f.write(text)
+    with pytest.raises(Exception, match="MALFORMED|malformed|header"):
+        region_average_job(spark, f"{scratch}/register.csv", f"{scratch}/out")
+
+
+def test_region_average_job_keeps_empty_and_null_regions_apart(spark, scratch):
+    with open(f"{scratch}/register.csv", "w", encoding="utf-8") as f:
+        f.write(HEADER + '01,a,"",A\n03,b,,A\n')
+    got = {r.code_region: r.avg_dep for r in region_average_job(spark, f"{scratch}/register.csv", f"{scratch}/out").collect()}
+    assert got == {"": 1.0, None: 3.0}
