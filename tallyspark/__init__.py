@@ -8,11 +8,12 @@ The package is organised by role:
   row rendering, row fingerprints, rounding).
 * ``operators`` - DataFrame -> DataFrame transformations (averages, word
   counts, delivery audits, register checks, reconciliation, ordering,
-  sketches, input spreading).
+  sketches).
 * ``plans``     - the operators bound to a folder of Parquet tables, with
   DuckDB SQL stating what each returns.
 * ``jobs``      - end-to-end batch jobs that take input and output paths
   (``python -m tallyspark.jobs``).
+* ``llm``       - operators for training corpora.
 * ``streaming`` - Structured Streaming versions of the counts and averages
   (``python -m tallyspark.streaming``).
 * ``testing``   - a table assertion for tests of Spark jobs.
