@@ -17,7 +17,8 @@ Documents are dealt into groups by id, and a group's rows are put in order
 where they are read. A word's place in its group is therefore the same in each
 of the three passes, and also when a lost task is run again. What passes
 between groups are packed hashes: 4 bytes for a rolling window, and one bit for
-the answer.
+the answer. A group sends each kind of window once, so a passage that a third of
+all documents share costs one entry for each group and not for each document.
 """
 
 from __future__ import annotations
@@ -60,11 +61,32 @@ class _Group:
         return np.repeat(ids, self.lengths)
 
 
-def _by_bucket(hashes: np.ndarray, buckets: int) -> list[np.ndarray]:
-    """For each bucket the indexes of its hashes, in ascending order."""
-    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    return np.split(order, np.cumsum(np.bincount(bucket, minlength=buckets))[:-1])
+class _Kinds:
+    """The distinct hashes among some windows, in ascending order.
+
+    Buckets are ranges of hashes, so each holds one slice of them.
+    """
+
+    def __init__(self, hashes: np.ndarray, buckets: int):
+        self.hashes, self.first, self.of_window, self.times = np.unique(
+            hashes, return_index=True, return_inverse=True, return_counts=True
+        )
+        bucket = (self.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64)).tolist()
+        self.slices = [slice(*ends) for ends in zip(cuts, cuts[1:])]
+
+    def by_bucket(self) -> list[tuple[int, slice]]:
+        """The buckets that hold any, with their slices."""
+        return [(bucket, own) for bucket, own in enumerate(self.slices) if own.start < own.stop]
+
+
+def _blocks(group: _Group, block: int, buckets: int) -> tuple[np.ndarray, _Kinds, np.ndarray]:
+    """Where rolling windows start, their kinds, and which kinds are reference blocks."""
+    at, hashes = group.windows(block)
+    kinds = _Kinds(hashes, buckets)
+    reference = np.zeros(len(kinds.hashes), bool)
+    reference[kinds.of_window[group.gone[at] % block == 0]] = True
+    return at, kinds, reference
 
 
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -75,22 +97,21 @@ def _rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 _KEYS = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary())])
 _HITS = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("hits", pa.binary())])
 _FULL = pa.schema(
-    [("part", pa.int32()), ("bucket", pa.int32()), ("hashes", pa.binary()), ("ids", pa.binary()), ("places", pa.binary())]
+    [("part", pa.int32()), ("bucket", pa.int32())]
+    + [(name, pa.binary()) for name in ("hashes", "ids", "places", "again")]
 )
 _LATER = pa.schema([("part", pa.int32()), ("places", pa.binary())])
 
 
 def _probe(part: int, table: pa.Table, block: int, buckets: int) -> pa.Table:
-    """Every rolling window of ``block`` words; the lowest bit marks a reference block."""
-    group = _Group(table)
-    at, hashes = group.windows(block)
-    keys = hashes.astype(np.uint32) & np.uint32(0xFFFFFFFE) | (group.gone[at] % block == 0)
-    found = enumerate(_by_bucket(hashes, buckets))
-    return _rows([(part, b, keys[i].astype(np.uint32).tobytes()) for b, i in found if len(i)], _KEYS)
+    """Every kind of rolling window of ``block`` words; the lowest bit marks a reference block."""
+    _, kinds, reference = _blocks(_Group(table), block, buckets)
+    keys = kinds.hashes.astype(np.uint32) & np.uint32(0xFFFFFFFE) | reference
+    return _rows([(part, b, keys[own].astype(np.uint32).tobytes()) for b, own in kinds.by_bucket()], _KEYS)
 
 
 def _match(table: pa.Table) -> pa.Table:
-    """Say of each rolling window whether it meets a reference block other than itself."""
+    """Say of each group's windows whether they meet another group's, one of them a reference block."""
     pieces = [np.frombuffer(keys.as_py(), np.uint32) for keys in table["keys"]]
     keys = np.concatenate(pieces)
     order = np.argsort(keys >> np.uint32(1), kind="stable")
@@ -105,29 +126,33 @@ def _match(table: pa.Table) -> pa.Table:
 
 
 def _extend(part: int, table: pa.Table, answers: pa.Table, window: int, buckets: int) -> pa.Table:
-    """The full windows that hold a hit, with what orders them in the corpus."""
+    """The group's first window of each kind that holds a hit, with what orders it in the corpus.
+
+    One more row lists the places of all its later ones (``again``).
+    """
     if not table.num_rows:
         return _rows([], _FULL)
     group, block = _Group(table), window // 2
-    at, hashes = group.windows(block)
-    hits = np.zeros(len(group.hashes) + 1, np.int64)
-    index = _by_bucket(hashes, buckets)
+    at, kinds, reference = _blocks(group, block, buckets)
+    hit = reference & (kinds.times > 1)
     for bucket, bits in zip(answers["bucket"].to_pylist(), answers["hits"].to_pylist()):
-        i = index[bucket]
-        hits[at[i] + 1] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(i))
+        own = hit[kinds.slices[bucket]]
+        own |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)
+    hits = np.zeros(len(group.hashes) + 1, np.int64)
+    hits[at + 1] = hit[kinds.of_window]
     hits = np.cumsum(hits)
     at, hashes = group.windows(window)
     near = hits[at + window - block + 1] > hits[at]
-    at, hashes = at[near], hashes[near]
-    ids, places = group.ids()[at], at.astype(np.uint32)
-    found = enumerate(_by_bucket(hashes, buckets))
-    return _rows(
-        [(part, b, hashes[i].tobytes(), ids[i].tobytes(), places[i].tobytes()) for b, i in found if len(i)], _FULL
-    )
+    at, kinds = at[near].astype(np.uint32), _Kinds(hashes[near], buckets)
+    hashes, ids, places = kinds.hashes, group.ids()[at[kinds.first]], at[kinds.first]
+    rows = [
+        (part, b, hashes[own].tobytes(), ids[own].tobytes(), places[own].tobytes(), b"") for b, own in kinds.by_bucket()
+    ]
+    return _rows([*rows, (part, part, b"", b"", b"", np.delete(at, kinds.first).tobytes())], _FULL)
 
 
 def _later(table: pa.Table) -> pa.Table:
-    """The places of all windows but the first of each kind."""
+    """The places of all windows but the first of each kind in the corpus."""
     whole = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
     hashes, ids, places = whole("hashes", np.uint64), whole("ids", np.int64), whole("places", np.uint32)
     sizes = [len(x.as_py()) // 4 for x in table["places"]]
@@ -136,8 +161,8 @@ def _later(table: pa.Table) -> pa.Table:
     again = np.zeros(len(order), bool)
     again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
     cuts = np.cumsum(sizes)[:-1]
-    found = zip(table["part"].to_pylist(), np.split(places, cuts), np.split(again, cuts))
-    return _rows([(part, p[a].tobytes()) for part, p, a in found if a.any()], _LATER)
+    found = zip(table["part"].to_pylist(), np.split(places, cuts), np.split(again, cuts), table["again"].to_pylist())
+    return _rows([(part, p[a].tobytes() + known) for part, p, a, known in found], _LATER)
 
 
 def _without(text: str, removed: np.ndarray) -> str:
@@ -210,7 +235,7 @@ def remove_repeats(
         .cogroup(hits.groupBy("part"))
         .applyInArrow(
             lambda key, table, answers: _extend(key[0].as_py(), table, answers, window, parts),
-            "part int, bucket int, hashes binary, ids binary, places binary",
+            "part int, bucket int, hashes binary, ids binary, places binary, again binary",
         )
     )
     later = full.groupBy("bucket").applyInArrow(_later, "part int, places binary")
