@@ -62,3 +62,9 @@ def normalised_region_code(c: str | Column) -> Column:
 def normalised_name(c: str | Column) -> Column:
     """The name trimmed, with runs of spaces inside it made single."""
     return F.regexp_replace(F.trim(_col(c)), " +", " ")
+
+
+def bare_code(c: str | Column) -> Column:
+    """The code without leading zeros, so that ``7`` and ``07`` are equal; null
+    for an empty code, which equals nothing."""
+    return F.ltrim(F.nullif(_col(c), F.lit("")), F.lit("0"))

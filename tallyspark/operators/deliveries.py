@@ -2,9 +2,9 @@
 
 A delivered line carries the file it belongs to (``path``), its line number,
 when it was written and when it arrived. These reports show how late lines
-arrive and which files were delivered more than once. Both are per-file
-aggregations with a partial step before the shuffle, so a file holding a large
-share of the lines costs one partial row per task.
+arrive, which files were delivered more than once and which lines never came.
+The first two are per-file aggregations with a partial step before the shuffle,
+so a file holding a large share of the lines costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.ordering import with_positions
+
 
 def late_lines(
     df: DataFrame,
@@ -47,3 +49,28 @@ def redelivered_lines(
         )
         .where(F.col("n_redelivered") > 0)
     )
+
+
+def missing_line_ranges(
+    df: DataFrame, file_col: str = "path", line_col: str = "line_no"
+) -> DataFrame:
+    """Runs of line numbers that a file lacks below its largest one:
+    ``first_missing``, ``last_missing`` and ``n_missing``.
+
+    Lines are numbered from 1. Each line is compared with the one before it by
+    its position in the order of all files and lines, not by a window over the
+    file, so a file with a large share of the lines is spread like the rest.
+    """
+    lines = df.where(F.col(line_col) >= 1).select(F.col(file_col).alias("file"), F.col(line_col).alias("line"))
+    placed = with_positions(lines.distinct())
+    before = placed.select(
+        (F.col("position") + 1).alias("position"), F.col("file").alias("file_before"), F.col("line").alias("line_before")
+    )
+    same_file = F.col("file").eqNullSafe(F.col("file_before"))
+    seen = F.coalesce(F.when(same_file, F.col("line_before")), F.lit(0))
+    return (
+        placed.join(before, "position", "left")
+        .select(F.col("file").alias(file_col), (seen + 1).alias("first_missing"), (F.col("line") - 1).alias("last_missing"))
+        .where("first_missing <= last_missing")
+        .withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)
+    )

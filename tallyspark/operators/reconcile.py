@@ -16,6 +16,8 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -305,3 +307,23 @@ def checksum_compare(actual: DataFrame, expected: DataFrame) -> DataFrame:
         & (F.col("a2") == F.col("e2"))
     )
     return sums.select(equal.alias("equal"), "n_distinct_actual", "n_distinct_expected")
+
+
+def control_totals(
+    actual: DataFrame, expected: DataFrame, key: str, measures: Sequence[str]
+) -> DataFrame:
+    """Per value of ``key`` the rows of each side (``n_actual``, ``n_expected``)
+    and the sums of each measure (``<measure>_actual``, ``<measure>_expected``).
+
+    Every row counts, repeated ones included. Nulls, NaN and infinite values
+    add nothing, and what a side lacks is 0. A null key is a key of its own.
+    """
+    tagged, _ = tagged_union(actual.select(key, *measures), expected.select(key, *measures))
+    sides = {"actual": F.col(_SIDE) == ACTUAL, "expected": F.col(_SIDE) == EXPECTED}
+    counts = [F.count_if(is_side).cast("long").alias(f"n_{side}") for side, is_side in sides.items()]
+    sums = [
+        F.coalesce(F.sum(F.when(is_side & (F.abs(m) < float("inf")), F.col(m))), F.lit(0)).alias(f"{m}_{side}")
+        for m in measures
+        for side, is_side in sides.items()
+    ]
+    return tagged.groupBy(key).agg(*counts, *sums)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.codes import (
+    bare_code,
     department_number,
     is_department_code,
     is_digits,
@@ -183,3 +184,28 @@ def region_average_normalised(df: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("n_rows"),
         F.sum("n_changed").cast("long").alias("n_normalised"),
     )
+
+
+def check_against_register(df: DataFrame, register: DataFrame) -> DataFrame:
+    """Every row of ``df`` with ``status``: ``unknown_department`` if the
+    register lacks its code_departement, ``ok`` if the register has it in the
+    row's code_region, else ``other_region``.
+
+    Codes are equal apart from leading zeros. The register is made distinct
+    before the joins, so repeated register rows never multiply rows of ``df``.
+    """
+    places = register.select(
+        bare_code("code_departement").alias("__department"), bare_code("code_region").alias("__region")
+    ).distinct()
+    departments = places.select("__department", F.lit(True).alias("__known")).distinct()
+    status = (
+        F.when(F.col("__known").isNull(), "unknown_department")
+        .when(F.col("__placed"), "ok")
+        .otherwise("other_region")
+    )
+    return (
+        df.withColumns({"__department": bare_code("code_departement"), "__region": bare_code("code_region")})
+        .join(departments, "__department", "left")
+        .join(places.withColumn("__placed", F.lit(True)), ["__department", "__region"], "left")
+        .select(*df.columns, status.alias("status"))
+    )

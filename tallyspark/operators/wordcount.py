@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.times import utc_day
-from tallyspark.functions.words import split_on_whitespace, words_in_pieces
+from tallyspark.functions.words import split_on_whitespace, words, words_in_pieces
 
 
 def word_occurrences(
@@ -171,3 +171,58 @@ def first_delivery(
     return df.groupBy(*identity).agg(
         F.min_by(F.col(text), F.struct(F.col(arrival), F.col(tie_break))).alias(text)
     )
+
+
+def file_keywords(df: DataFrame, n: int = 10, file_col: str = "path", text: str = "value") -> DataFrame:
+    """``path, rank, word, count, n_books, score``: each file's ``n`` most characteristic words.
+
+    A word scores its count in the file times the logarithm of all files over
+    those that use it, so a word found everywhere scores 0. Ties go to the
+    smaller word in code-point order. Spark cuts each file to its best ``n``
+    words per task before the shuffle, so a huge file costs no more than others.
+    """
+    per_file = word_count_by(df, [file_col], text)
+    usage = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    n_files = df.select(file_col).distinct().agg(F.count(F.lit(1))).scalar()
+    scored = per_file.join(usage, "word").withColumn(
+        "score", F.round(F.col("count") * F.log(n_files / F.col("n_books")), 6)
+    )
+    best = Window.partitionBy(file_col).orderBy(F.col("score").desc(), "word")
+    return (
+        scored.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n)
+        .select(file_col, "rank", "word", "count", "n_books", "score")
+    )
+
+
+def word_pairs(df: DataFrame, text: str = "value") -> DataFrame:
+    """``first_word, second_word, count, lift`` for words side by side in a line.
+
+    ``lift`` is how many times more often the pair occurs than it would if
+    first and second words were drawn independently. The totals per word come
+    from the pair counts, so the lines are read and split once.
+    """
+    line = df.select(words(text).alias("line"))
+    later = F.slice("line", F.lit(2), F.greatest(F.size("line") - 1, F.lit(0)))
+    side_by_side = F.transform(
+        later, lambda word, i: F.struct(F.get("line", i).alias("first_word"), word.alias("second_word"))
+    )
+    pairs = (
+        line.select(F.explode_outer(side_by_side).alias("pair"))
+        .where(F.col("pair").isNotNull())
+        .groupBy("pair.first_word", "pair.second_word")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    firsts = pairs.groupBy("first_word").agg(F.sum("count").cast("double").alias("n_first"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("count").cast("double").alias("n_second"))
+    total = pairs.agg(F.sum("count").cast("double")).scalar()
+    return (
+        pairs.join(firsts, "first_word")
+        .join(seconds, "second_word")
+        .select(
+            "first_word",
+            "second_word",
+            "count",
+            (F.col("count") * total / (F.col("n_first") * F.col("n_second"))).alias("lift"),
+        )
+    )

@@ -15,6 +15,7 @@ from tallyspark.functions.rows import render_row
 from tallyspark.operators import ordering
 from tallyspark.operators import reconcile as rc
 from tallyspark.operators.columns import sort_columns
+from tallyspark.operators.register_checks import check_against_register
 from tallyspark.plans.tables import table
 from tallyspark.session import scratch_path
 
@@ -134,3 +135,14 @@ def diff_report_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "differing-rows")
     texts.select("side", render_row(texts, sorted(set(texts.columns) - {"side"})).alias("row_text")).write.parquet(path)
     return rc.report_rendered(spark.read.parquet(path), n=20)
+
+
+def region_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, population and amount per region on each side."""
+    return rc.control_totals(*_pair(spark, tables_dir), key="code_region", measures=["population", "amount"])
+
+
+def actual_against_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the register knows each actual row's department, and in its region."""
+    actual = table(spark, tables_dir, "actual_rows").select("row_id", "code_departement", "code_region")
+    return check_against_register(actual, table(spark, tables_dir, "departements"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.jobs.daily_merge import merge_days
 from tallyspark.operators import sketches
 from tallyspark.operators import wordcount as wc
-from tallyspark.operators.deliveries import late_lines, redelivered_lines
+from tallyspark.operators.deliveries import late_lines, missing_line_ranges, redelivered_lines
 from tallyspark.plans.tables import table
 from tallyspark.session import scratch_path
 
@@ -85,3 +85,18 @@ def late_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths with line numbers delivered more than once."""
     return redelivered_lines(table(spark, tables_dir, "book_lines"))
+
+
+def missing_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of line numbers that never arrived, so that no incomplete file is counted."""
+    return missing_line_ranges(_lines(spark, tables_dir))
+
+
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most characteristic words of every file."""
+    return wc.file_keywords(_lines(spark, tables_dir), n=10)
+
+
+def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two words stand side by side, and how far that exceeds chance."""
+    return wc.word_pairs(_lines(spark, tables_dir))
