@@ -34,7 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A document of which nothing is left goes.
     """
-    cut = repeats.remove_repeats(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), window=20, counts_col="counts")
+    rest = F.struct(*(c for c in docs.columns if c != "text"))
+    cut = repeats.remove_repeats(docs.select(rest.alias("doc"), "doc_id", "text"), window=20, counts_col="counts")
     some_left = (F.col("counts.n_removed") == 0) | (F.col("counts.n_removed") < F.col("counts.n_words"))
     text = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return cut.where(some_left).select(*(text.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
