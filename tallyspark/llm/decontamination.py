@@ -29,6 +29,7 @@ from tallyspark.llm.text import window_hashes
 
 _WORD = re.compile(r"\w+")
 _BLOCKS = 8
+_PAIRS_AT_ONCE = 1 << 17
 
 
 def _hashes(text: str | None) -> np.ndarray:
@@ -62,12 +63,16 @@ class BenchmarkIndex:
         self.items = [(item, shingles) for item, shingles in hashed if len(shingles)]
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in vars(self).items() if k not in ("_known", "_by_size")}
+        return {k: v for k, v in vars(self).items() if k not in ("_known", "_sets", "_by_size")}
 
     @cached_property
     def _known(self) -> np.ndarray:
         return np.unique(np.concatenate([shingles for _, shingles in self.items]))
 
+    @cached_property
+    def _sets(self) -> list[set]:
+        return [set(shingles.tolist()) for _, shingles in self.items]
+
     @cached_property
     def _by_size(self) -> dict[int, tuple]:
         """By number of shingles: the items, their fingerprints, and for each
@@ -82,6 +87,22 @@ class BenchmarkIndex:
             found[size] = own, prints, near
         return found
 
+    def _within_radius(self, shingles: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+        """Windows and items whose fingerprints differ in ``max_bits`` bits at most.
+
+        The text is taken in pieces, so that memory follows neither its length
+        nor the number of items that it could hold.
+        """
+        own, prints, near = self._by_size[size]
+        piece = max(1, _PAIRS_AT_ONCE // len(own))
+        while len(starts):
+            part, starts = np.split(starts, [np.searchsorted(starts, starts[0] + piece)])
+            windows = _simhashes(shingles[part[0] : part[-1] + size], part - part[0], size)
+            found = np.logical_or.reduce([near[b][windows[:, b]] for b in range(_BLOCKS)])
+            found &= np.bitwise_count(windows.view(np.uint64) ^ prints.view(np.uint64).T) <= self.max_bits
+            w, i = np.nonzero(found)
+            yield from zip(part[w].tolist(), i.tolist())
+
     def matches(self, text: str | None) -> list[tuple]:
         """``(item, first word, similarity)`` of the best window for every item in ``text``."""
         if not self.items:
@@ -92,19 +113,14 @@ class BenchmarkIndex:
         if not shared[-1]:
             return []
         best: dict[int, tuple[float, int]] = {}
-        for size, (own, prints, near) in self._by_size.items():
+        for size, (own, _, _) in self._by_size.items():
             starts = np.arange(max(0, len(shingles) - size + 1))
             starts = starts[shared[starts + size] - shared[starts] >= self.similarity * size - 1e-9]
-            if not len(starts):
-                continue
-            low = starts[0]
-            windows = _simhashes(shingles[low : starts[-1] + size], starts - low, size)
-            candidates = np.logical_or.reduce([near[b][windows[:, b]] for b in range(_BLOCKS)])
-            for w, i in zip(*np.nonzero(candidates)):
-                if np.bitwise_count(windows[w] ^ prints[i]).sum() > self.max_bits:
+            for start, i in self._within_radius(shingles, starts, size):
+                window = shingles[start : start + size]
+                if sum(map(self._sets[own[i]].__contains__, window.tolist())) < self.similarity * size - 1e-9:
                     continue
-                start = int(starts[w])
-                alike = _similarity(shingles[start : start + size], self.items[own[i]][1])
+                alike = _similarity(window, self.items[own[i]][1])
                 if alike >= self.similarity:
                     best[own[i]] = max(best.get(own[i], (0.0, 0)), (alike, -start))
         return [(self.items[i][0], -start, alike) for i, (alike, start) in sorted(best.items())]

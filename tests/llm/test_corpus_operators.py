@@ -156,6 +156,18 @@ def test_leaked_items_match_a_comparison_of_all_windows(spark, corpus):
     assert left.columns == docs.columns and left.count() == len(rows) - len({i for i, _ in expected})
 
 
+def test_long_texts_are_searched_in_pieces(monkeypatch):
+    rng = random.Random(9)
+    items = [(i, words(rng, 12 + i % 3)) for i in range(30)]
+    text = " ".join(text for _, text in items) + " " + words(rng, 50) + " " + items[7][1]
+    index = decontamination.BenchmarkIndex(items, 5, 0.8, 23)
+    whole = index.matches(text)
+    assert [item for item, _, alike in whole if alike == 1] == list(range(30))
+    for pairs in (1, 25, 400):
+        monkeypatch.setattr(decontamination, "_PAIRS_AT_ONCE", pairs)
+        assert index.matches(text) == whole
+
+
 def test_poisson_inversion_and_target_shares(spark):
     rates = [0.01, 1.0, 3.5, 60.0, 900.0]
     cdfs = spark.createDataFrame([(r,) for r in rates], "rate double").select("rate", mixing.poisson_cdf(F.col("rate")).alias("cdf"))
