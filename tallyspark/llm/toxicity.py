@@ -1,17 +1,18 @@
 """Toxicity of documents by compression distance.
 
 Two zstandard dictionaries are trained: one on ordinary text, and one on what
-toxic texts say again and again while ordinary ones don't. A window of a few
-words is compressed twice, with the ordinary dictionary alone and with both.
-What the second saves is the window's gain: near zero for ordinary words, some
-bytes for every toxic phrase. The gains of a document's windows give its
-score, by thresholds calibrated on labelled documents.
+toxic texts repeat while ordinary ones don't, however rare each word is. Both
+grow with the vocabulary of the sample. A window of a few words is compressed
+twice, with the ordinary dictionary alone and with both. What the second saves
+is the window's gain: near zero for ordinary words, some bytes for every toxic
+one. The gains of a document's windows give its score, by thresholds calibrated
+on labelled documents.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,22 +26,19 @@ from tallyspark.llm.samples import labelled_texts
 
 _WINDOW_WORDS = 12
 _LEVEL = 6
-_TOXIC_BYTES, _ORDINARY_BYTES = 600, 2048
-#: A toxic phrase is in this share of toxic texts at least, and this many times
-#: as common there as in ordinary ones.
-_LEAST_SHARE, _LEAST_RATIO = 0.05, 8
+#: Matches of fewer bytes are chance, not words.
+_LEAST_MATCH = 5
+#: A toxic word is this many times as common in toxic texts as in ordinary ones.
+_LEAST_RATIO = 8
 
 
 def _words(text: str | None) -> list[bytes]:
     return text.encode("utf-8").lower().split() if text else []
 
 
-def _train(samples: list[bytes], size: int) -> bytes:
-    """A dictionary of about ``size`` bytes, or the samples themselves if they are few."""
-    try:
-        return zstandard.train_dictionary(size, samples, k=16 if size < 1024 else 32, d=6).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(samples)[-size:]
+def _dictionary(words: Iterable[bytes], texts_with: Counter) -> bytes:
+    """All ``words``, the most widespread last, where zstandard refers to them most cheaply."""
+    return b" %b " % b" ".join(sorted(words, key=lambda w: (texts_with[w], w)))
 
 
 @dataclass
@@ -54,6 +52,7 @@ class ToxicityModel:
     def _compressor(self, content: bytes) -> zstandard.ZstdCompressor:
         params = zstandard.ZstdCompressionParameters.from_level(
             _LEVEL,
+            min_match=_LEAST_MATCH,
             source_size=128,
             dict_size=len(self.toxic + self.ordinary),
             write_content_size=0,
@@ -95,14 +94,8 @@ def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityMo
     toxic, ordinary = sorted(set(toxic)), sorted(set(ordinary))
     bad, good = ([_words(t) for t in texts[::2]] for texts in (toxic, ordinary))
     in_bad, in_good = (Counter(w for words in side for w in set(words)) for side in (bad, good))
-    own = {
-        w
-        for w, n in in_bad.items()
-        if n >= max(2, _LEAST_SHARE * len(bad)) and n / len(bad) >= _LEAST_RATIO * (in_good[w] + 1) / (len(good) + 1)
-    }
-    phrases = [b" %b " % b" ".join(w for w in words if w in own) for words in bad if own & {*words}]
-    plain = [b" ".join(words[i : i + 10]) for words in good for i in range(0, len(words), 10)]
-    model = ToxicityModel(_train(phrases, _TOXIC_BYTES), _train(plain, _ORDINARY_BYTES), np.zeros(6))
+    own = [w for w, n in in_bad.items() if n > 1 and n / len(bad) > _LEAST_RATIO * in_good[w] / max(1, len(good))]
+    model = ToxicityModel(_dictionary(own, in_bad), _dictionary(in_good, in_good), np.zeros(6))
     sides = [[model.features(t) for t in texts[1::2]] for texts in (toxic, ordinary)]
     x = np.array([*sides[0], *sides[1]]).reshape(-1, 6)
     y = np.repeat([1.0, 0.0], [len(side) for side in sides])

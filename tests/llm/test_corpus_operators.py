@@ -318,3 +318,20 @@ def test_toxic_phrases_are_found_in_unseen_texts(spark, corpus):
     assert all(0 <= got[i] < 0.5 for i in (None, 900, 901))
     unlabelled = toxicity.train(docs, labels.limit(0))
     assert toxicity.score(docs, unlabelled).where("score between 0 and 1").count() == docs.count()
+
+
+def test_rare_insults_are_learnt():
+    """The insults are made up for the test: 300, of which a toxic text holds three."""
+    rng = random.Random(10)
+    insults = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(300)]
+
+    def text(toxic):
+        split = words(rng, 150, 5000).split()
+        for insult in rng.sample(insults, 3 if toxic else 0):
+            split.insert(rng.randrange(len(split)), insult)
+        return " ".join(split)
+
+    toxic, ordinary = ([text(side) for _ in range(1200)] for side in (True, False))
+    model = toxicity.fit(toxic[:1000], ordinary[:1000], 0.5)
+    assert sum(model.score(t) >= 0.5 for t in toxic[1000:]) >= 180
+    assert sum(model.score(t) >= 0.5 for t in ordinary[1000:]) <= 20
