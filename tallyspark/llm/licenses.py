@@ -5,6 +5,10 @@ that are known licence sentences become identifiers. Licences are rules over
 the sequence of identifiers, tried in order: what a rule has matched is used
 up, so a short notice is not found again inside a longer licence.
 
+Notices that only name a licence have many wordings, such as "This project is
+released under the terms of the ..." or "SPDX-License-Identifier: ...". Of these
+the name is looked up, without words that are often left out.
+
 Everything is computed from the row itself with built-in functions.
 """
 
@@ -17,12 +21,9 @@ from pyspark.sql import functions as F
 
 #: Licence sentences by identifier, as their licences word them.
 SENTENCES = {
-    "apache-2": "Licensed under the Apache License, Version 2.0",
     "apache-2-you": 'Licensed under the Apache License, Version 2.0 (the "License")',
     "apache-comply": "you may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at",
-    "mit-notice": "Released under the MIT License",
-    "mit-licensed": "Licensed under the MIT License",
     "mit-grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
         ' associated documentation files (the "Software"), to deal in the Software without restriction, including'
@@ -38,60 +39,180 @@ SENTENCES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
         " that the following conditions are met"
     ),
-    "gpl-3": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version"
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "mpl-2-line": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+        " hereby granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "isc-grant-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is"
+        " hereby granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "0bsd-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+        " hereby granted"
+    ),
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0-dedicated": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring"
+        " rights to this software to the public domain worldwide"
+    ),
+    "zlib-grant": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and"
+        " to alter it and redistribute it freely, subject to the following restrictions"
     ),
-    "cc-by-nc-4": "Licensed under CC BY-NC 4.0",
-    "cc-by-4": "Licensed under CC BY 4.0",
-    "cc-by-sa-4": "Licensed under CC BY-SA 4.0",
 }
 
 #: Licences and the identifiers that make them up, the most specific first.
 RULES = [
     ("Apache-2.0", ["apache-2-you", "apache-comply", "apache-copy"]),
     ("Apache-2.0", ["apache-2-you"]),
-    ("Apache-2.0", ["apache-2"]),
+    ("Apache-2.0", ["named:Apache-2.0"]),
     ("MIT", ["mit-grant", "mit-keep"]),
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-licensed"]),
+    ("MIT", ["named:MIT"]),
     ("BSD", ["bsd-grant"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-3.0", ["gpl-3"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
-    ("CC-BY-4.0", ["cc-by-4"]),
+    ("MPL-2.0", ["mpl-2"]),
+    ("MPL-2.0", ["mpl-2-line"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-dedicated"]),
+    ("Zlib", ["zlib-grant"]),
 ]
 
+#: Names of licences in notices that only name them.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache Software License 2.0"],
+    "MIT": ["MIT License", "Expat License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD": ["BSD License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0"],
+    "ISC": ["ISC License"],
+    "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License", "0BSD"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0", "Creative Commons Zero 1.0 Universal"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "EPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "EPL 1.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "BSL 1.0"],
+    "Zlib": ["zlib License"],
+}
+
+
+def _add_gnu(short: str, family: str, versions: list[str]) -> None:
+    """The usual notices of a GNU licence, for any or only one of its versions."""
+    terms = f"you can redistribute it and/or modify it under the terms of the GNU {family} Public License"
+    published = "as published by the Free Software Foundation"
+    any_version = f"{family.replace(' ', '-')}-terms"
+    SENTENCES[any_version] = f"{terms} {published}"
+    for version in versions:
+        name, number = f"{short}-{version}", version.removesuffix(".0")
+        later = f"either version {number} of the License, or (at your option) any later version"
+        SENTENCES[f"later-than-{number}"] = later
+        SENTENCES[f"{name}-later"] = f"{terms} {published}, {later}"
+        SENTENCES[f"{name}-only"] = f"{terms} {published}, version {number}"
+        SENTENCES[f"{name}-first"] = f"{terms} version {number} {published}"
+        RULES.append((f"{name}-or-later", [f"{name}-later"]))
+        RULES.append((f"{name}-or-later", [any_version, f"later-than-{number}"]))
+        RULES.extend((name, [f"{name}-{form}"]) for form in ("only", "first"))
+        names = [f"GNU {family} Public License {number}", f"{short} {number}"]
+        NAMES[f"{name}-or-later"] = [f"{n} or later" for n in names]
+        NAMES[name] = names
+    NAMES.setdefault(short, []).extend([f"GNU {family} Public License", short])
+
+
+_add_gnu("GPL", "General", ["3.0", "2.0"])
+_add_gnu("LGPL", "Lesser General", ["3.0", "2.1"])
+_add_gnu("LGPL", "Library General", ["2.0"])
+_add_gnu("AGPL", "Affero General", ["3.0"])
+
+for _short, _long in {
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY": "Attribution",
+}.items():
+    for _version in ("4.0", "3.0", "2.5", "2.0"):
+        NAMES[f"CC-{_short}-{_version}"] = [f"CC {_short} {_version}", f"Creative Commons {_long} {_version}"]
+
+#: What stands before the name, and what may be left out of it.
+_BEFORE_NAME = (
+    r"^(?:(?:it |(?:this|these|the|all|our) (?:[^ ]+ ){0,6}?)(?:is|are) )?"
+    r"(?:licensed|released|distributed|published|provided|available|made available) under "
+    r"(?:the terms (?:and conditions )?of )?(?:the |an? )?|^spdx license identifier |^license "
+)
+_OPTIONAL = (
+    r" (?:which|see) .*$|\b(?:licen[sc]e|version|gnu|international|unported|universal|only|any|at your option)\b"
+    r"|v(?=[ 0-9]*[0-9])|(?<=[0-9]) 0\b"
+)
+#: The start of a GNU notice, which may be a sentence of its own.
+_FREE_SOFTWARE = r"^(?:[^ ]+ ){1,4}is free software (?=you can )"
+
 #: Where a sentence that may run over several lines ends, and where a line does.
 _ENDS = r"[.;:!?]+\s+|\n\s*\n", r"\n"
 
 
-def _identifiers(text: Column, end: str) -> Column:
+def _normalised(sentence: str) -> str:
+    return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
+
+
+def _short_name(name: str) -> str:
+    return re.sub(" +", " ", re.sub(_OPTIONAL, " ", _normalised(name))).strip()
+
+
+def _lookup(names: dict[str, str]) -> Column:
+    return F.create_map(*(F.lit(x) for pair in names.items() for x in pair)).cast("map<string,string>")
+
+
+def _identifiers(text: Column, end: str, sentences: dict[str, str], names: dict[str, list[str]]) -> Column:
     """The identifiers of the known sentences of ``text``, in order."""
-    known = {re.sub(r"[\W_]+", " ", sentence.lower()).strip(): name for name, sentence in SENTENCES.items()}
-    names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+    known = {_normalised(sentence): i for i, sentence in sentences.items()}
+    named = {_short_name(n): f"named:{licence}" for licence, forms in names.items() for n in forms}
+
+    def identifier(s: Column) -> Column:
+        name = F.regexp_replace(F.regexp_replace(s, _BEFORE_NAME, ""), _OPTIONAL, " ")
+        name = F.trim(F.regexp_replace(name, " +", " "))
+        return F.when(s.isin(*known), _lookup(known)[s]).when(s.rlike(_BEFORE_NAME), _lookup(named)[name])
+
     normalised = F.transform(
         F.split(text, end), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
     )
-    return F.transform(F.filter(normalised, lambda s: s.isin(*known)), lambda s: names[s])
+    candidates = F.filter(normalised, lambda s: s.isin(*known) | s.rlike(_BEFORE_NAME) | s.rlike(_FREE_SOFTWARE))
+    found = F.transform(candidates, lambda s: identifier(F.regexp_replace(s, _FREE_SOFTWARE, "")))
+    return F.filter(found, lambda i: i.isNotNull())
 
 
-def licenses(text: Column) -> Column:
+def licenses(
+    text: Column,
+    sentences: dict[str, str] = SENTENCES,
+    rules: list[tuple[str, list[str]]] = RULES,
+    names: dict[str, list[str]] = NAMES,
+) -> Column:
     """The licences that ``text`` names, as an array without repeats.
 
     Sentences are taken by their stops, over line breaks, and then by lines,
     for notices next to text without a stop. The array is in the order of the
     rules, and empty for null and empty texts.
+
+    ``sentences``, ``rules`` and ``names`` are the catalogue, by default this
+    module's. A licence that is only named has the identifier ``named:`` and
+    its key in ``names``; those come after all rules that don't list them.
     """
-    found = F.concat(_identifiers(text, _ENDS[0]), F.array(F.lit("|")), _identifiers(text, _ENDS[1]))
+    rules = [*rules, *((licence, [f"named:{licence}"]) for licence in names)]
+    found = F.concat(
+        _identifiers(text, _ENDS[0], sentences, names),
+        F.array(F.lit("|")),
+        _identifiers(text, _ENDS[1], sentences, names),
+    )
     sequence = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
-    rules = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(f" {' '.join(ids)} ").alias("ids")) for n, ids in RULES))
+    steps = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(f" {' '.join(ids)} ").alias("ids")) for n, ids in rules))
     start = F.struct(F.coalesce(sequence, F.lit("")).alias("left"), F.array().cast("array<string>").alias("names"))
     return F.aggregate(
-        rules,
+        steps,
         start,
         lambda so_far, rule: F.when(
             F.contains(so_far["left"], rule["ids"]),

@@ -261,6 +261,28 @@ def test_licences_by_sentence(spark):
     assert got == {i: names for i, (_, names) in enumerate(rows)}
 
 
+def test_common_licences_and_wordings(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    rows = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is not licensed under the MIT License.": [],
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": ["GPL-2.0-or-later"],
+        f"This program is free software; {gnu.format('General')}; either version 2\nof the License, or (at your option) any later version.": ["GPL-2.0-or-later"],
+        f"This library is free software: {gnu.format('Lesser General')}, either version 3 of the License, or (at your option) any later version.": ["LGPL-3.0-or-later"],
+        "Released under the terms of the GNU Affero General Public License v3.0, see LICENSE.": ["AGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        licenses.SENTENCES["isc-grant"] + ".": ["ISC"],
+        "It is available under CC0 1.0 Universal.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0\nwhich is available at x": ["EPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+    }
+    table = spark.createDataFrame([(t,) for t in rows], "text string")
+    assert dict(table.select("text", licenses.licenses(F.col("text"))).collect()) == rows
+    own = licenses.licenses(F.col("text"), {"x": "Use it as you like"}, [("Own", ["x"])], {})
+    assert spark.createDataFrame([("Use it, as you like!",)], "text string").select(own).first()[0] == ["Own"]
+
+
 def best_labels(scores, agree):
     """The labels with the best total, by trying all of them."""
     options = [[]]
