@@ -9,6 +9,9 @@ shingle by shingle, each weighted by how often it occurs.
 
 Two texts can only be as similar as asked if they share that part of the
 item's shingles, so windows with fewer shingles of any item are passed over.
+
+Items shorter than a shingle are found where all their words follow each other
+in a document. In scripts without spaces every character counts as a word.
 """
 
 from __future__ import annotations
@@ -28,12 +31,19 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tallyspark.llm.text import window_hashes
 
 _WORD = re.compile(r"\w+")
+#: Thai to Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 _BLOCKS = 8
 _PAIRS_AT_ONCE = 1 << 17
 
 
 def _hashes(text: str | None) -> np.ndarray:
     """Hashes of the words of ``text``, without case and punctuation."""
+    if text and not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
     words = _WORD.findall(text.lower()) if text else []
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
@@ -59,8 +69,16 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple], shingle_words: int, similarity: float, max_bits: int):
         self.shingle_words, self.similarity, self.max_bits = shingle_words, similarity, max_bits
-        hashed = ((item, window_hashes(_hashes(text), shingle_words)) for item, text in items)
-        self.items = [(item, shingles) for item, shingles in hashed if len(shingles)]
+        self.items: list[tuple] = []
+        #: By number of words and their common hash, the items shorter than a shingle.
+        self.short: dict[int, dict[int, list]] = {}
+        for item, text in items:
+            words = _hashes(text)
+            if len(words) >= shingle_words:
+                self.items.append((item, window_hashes(words, shingle_words)))
+            elif len(words):
+                whole = int(window_hashes(words, len(words))[0])
+                self.short.setdefault(len(words), {}).setdefault(whole, []).append(item)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in vars(self).items() if k not in ("_known", "_sets", "_by_size")}
@@ -105,9 +123,23 @@ class BenchmarkIndex:
 
     def matches(self, text: str | None) -> list[tuple]:
         """``(item, first word, similarity)`` of the best window for every item in ``text``."""
+        words = _hashes(text)
+        return self._short_matches(words) + self._similar_matches(words)
+
+    def _short_matches(self, words: np.ndarray) -> list[tuple]:
+        found = []
+        for size, items in self.short.items():
+            windows = window_hashes(words, size)
+            starts = np.flatnonzero(np.isin(windows, np.fromiter(items, np.uint64, len(items))))
+            values, first = np.unique(windows[starts], return_index=True)
+            for value, start in zip(values.tolist(), starts[first].tolist()):
+                found += [(item, start, 1.0) for item in items[value]]
+        return found
+
+    def _similar_matches(self, words: np.ndarray) -> list[tuple]:
         if not self.items:
             return []
-        shingles = window_hashes(_hashes(text), self.shingle_words)
+        shingles = window_hashes(words, self.shingle_words)
         at = np.minimum(np.searchsorted(self._known, shingles), len(self._known) - 1)
         shared = np.concatenate([[0], np.cumsum(self._known[at] == shingles)])
         if not shared[-1]:
@@ -138,9 +170,10 @@ def leaked_items(
 ) -> Column:
     """The items found in ``text``: ``array<struct<item, first_word, similarity>>``.
 
-    ``first_word`` counts from 0. The array is empty for null and empty texts.
-    Items shorter than a shingle say too little to be found and are ignored,
-    as are null ones. Repeated items are reported as often as they come.
+    ``first_word`` counts from 0; in scripts without spaces it counts characters.
+    The array is empty for null and empty texts. Items shorter than a shingle
+    are found word for word only. Items without a word, and null ones, are
+    ignored. Repeated items are reported as often as they come.
 
     The benchmark is sent to the tasks in blocks of ``items_at_once`` items,
     each a few megabytes. More items mean more blocks in the same pass.

@@ -156,6 +156,16 @@ def test_leaked_items_match_a_comparison_of_all_windows(spark, corpus):
     assert left.columns == docs.columns and left.count() == len(rows) - len({i for i, _ in expected})
 
 
+def test_short_and_unspaced_items_are_found():
+    chinese, japanese = "水在标准大气压下的沸点是多少摄氏度", "日本の首都はどこですか"
+    items = [(1, "Who wrote Hamlet?"), (2, chinese), (3, "首都"), (4, japanese), (5, "?!"), (6, "who wrote hamlet")]
+    index = decontamination.BenchmarkIndex(items, 5, 0.8, 23)
+    assert index.matches("Tell me: who wrote Hamlet? And who wrote Hamlet") == [(1, 2, 1.0), (6, 2, 1.0)]
+    assert index.matches(f"请回答{chinese}谢谢") == [(2, 3, 1.0)]
+    assert index.matches(f"では、{japanese}。") == [(3, 5, 1.0), (4, 2, 1.0)]
+    assert index.matches("Hamlet wrote who? ?!") == index.matches(None) == []
+
+
 def test_long_texts_are_searched_in_pieces(monkeypatch):
     rng = random.Random(9)
     items = [(i, words(rng, 12 + i % 3)) for i in range(30)]
