@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import (
     decontamination,
+    exact,
     licenses,
     line_labels,
     mixing,
     repeats,
+    runs,
     simhash,
     tokens,
     toxicity,
@@ -122,3 +124,26 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = docs.select("doc_id", line_labels.quality(F.col("text"), field).alias("q")).select("doc_id", "q.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return counts.withColumns({"base_failed": failed, "kept": ~failed & (F.col("content_share") >= 0.5)})
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stands for each document's text, white space aside."""
+    groups = exact.exact_duplicates(table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of every document, and digests of all its runs and of the text without them."""
+    found = docs.select("doc_id", runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
