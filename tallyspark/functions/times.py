@@ -14,3 +14,8 @@ def utc_day(ts: str | Column) -> Column:
     return F.date_from_unix_date(
         F.floor(F.unix_micros(col) / F.lit(_MICROS_PER_DAY)).cast("int")
     )
+
+
+def utc_week(ts: str | Column) -> Column:
+    """The Monday of a timestamp's week, in UTC."""
+    return F.trunc(utc_day(ts), "week")

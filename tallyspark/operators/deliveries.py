@@ -9,7 +9,7 @@ so a file holding a large share of the lines costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.ordering import with_positions
@@ -74,3 +74,38 @@ def missing_line_ranges(
         .where("first_missing <= last_missing")
         .withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)
     )
+
+
+def delivery_sessions(
+    df: DataFrame,
+    pause_seconds: int = 3600,
+    file_col: str = "path",
+    line_col: str = "line_no",
+    arrived: str = "loaded_at",
+) -> DataFrame:
+    """Bursts of arrivals per file: ``started_at, ended_at, n_rows, n_lines``.
+
+    A row that arrives ``pause_seconds`` or more after the file's row before it
+    begins a new delivery. ``n_lines`` counts distinct line numbers.
+
+    Arrivals are first put into slots as long as the pause. A slot can't hold a
+    pause, so it belongs to one delivery, and only slots are put in order. Their
+    number depends on the time that a file took, not on how many rows it has.
+    """
+    slot = F.floor(F.unix_micros(arrived) / F.lit(pause_seconds * 1_000_000))
+    lines = df.groupBy(F.col(file_col).alias("file"), slot.alias("slot"), F.col(line_col).alias("line")).agg(
+        F.count("*").alias("n"), F.min(arrived).alias("first"), F.max(arrived).alias("last")
+    )
+    slots = lines.groupBy("file", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("file").orderBy("slot")
+    wait = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = F.when(F.coalesce(wait >= pause_seconds * 1_000_000, F.lit(True)), F.col("first"))
+    started = F.last(begins, ignorenulls=True).over(in_order)
+    placed = slots.select(F.col("file").alias("of_file"), F.col("slot").alias("of_slot"), started.alias("started_at"))
+    return (
+        lines.join(placed, F.col("file").eqNullSafe(F.col("of_file")) & (F.col("slot") == F.col("of_slot")))
+        .groupBy("file", "started_at", "line")
+        .agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+        .groupBy(F.col("file").alias(file_col), "started_at")
+        .agg(F.max("last").alias("ended_at"), F.sum("n").alias("n_rows"), F.count("*").alias("n_lines"))
+    )

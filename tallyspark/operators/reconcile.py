@@ -327,3 +327,37 @@ def control_totals(
         for side, is_side in sides.items()
     ]
     return tagged.groupBy(key).agg(*counts, *sums)
+
+
+def percentile_drift(
+    actual: DataFrame,
+    expected: DataFrame,
+    key: str,
+    measure: str,
+    percentiles: Sequence[int] = (5, 25, 50, 75, 95),
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """How far the distribution of ``measure`` moved, per value of ``key`` and percentile.
+
+    Columns: ``key, percentile, n_actual, n_expected, <measure>_actual,
+    <measure>_expected, drift``. Each percentile is one of the values, at most one
+    in ``accuracy`` ranks off. It comes from quantile sketches that are merged, so
+    a key with very many rows is never sorted. Every row counts, repeated ones
+    included; nulls, NaN and infinite values don't. A null key is a key of its own.
+    """
+    tagged, _ = tagged_union(actual.select(key, measure), expected.select(key, measure))
+    shares = F.array(*(F.lit(p / 100) for p in percentiles))
+    sides = {"actual": ACTUAL, "expected": EXPECTED}
+    known = {side: F.when((F.col(_SIDE) == tag) & (F.abs(measure) < float("inf")), F.col(measure)) for side, tag in sides.items()}
+    sketched = tagged.groupBy(key).agg(
+        *(F.count(value).alias(f"n_{side}") for side, value in known.items()),
+        *(F.percentile_approx(value, shares, accuracy).alias(f"at_{side}") for side, value in known.items()),
+    )
+    at = [F.get(f"at_{side}", F.col("place")).alias(f"{measure}_{side}") for side in sides]
+    places = F.posexplode(F.array(*map(F.lit, percentiles))).alias("place", "percentile")
+    drift = F.col(f"{measure}_actual") - F.col(f"{measure}_expected")
+    return (
+        sketched.select("*", places)
+        .select(key, "percentile", "n_actual", "n_expected", *at)
+        .withColumn("drift", drift)
+    )

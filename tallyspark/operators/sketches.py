@@ -15,6 +15,8 @@
   (``approx_top_k``, Apache DataSketches), which stays in the JVM and is
   faster, but reports only words it can vouch for: when the counts are flat
   compared with ``max_items`` it returns fewer than n rows.
+* ``weekly_vocabulary``: Theta sketches, which can also be intersected, so that
+  words common to two weeks are counted without comparing their words.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.times import utc_week
 from tallyspark.operators.wordcount import top_words, word_occurrences
 
 
@@ -121,3 +124,29 @@ def approx_top_words_sketch(
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("est_count")
     )
+
+
+def weekly_vocabulary(
+    df: DataFrame, text: str = "value", written: str = "written_at", lg_entries: int = 14
+) -> DataFrame:
+    """``week_start, n_words_approx, n_shared_approx, n_occurrences`` per week with a word.
+
+    Weeks begin on Monday in UTC. ``n_shared_approx`` estimates how many distinct
+    words also occur in the calendar week before. With ``2**14`` entries a sketch
+    takes 128 kB, and both estimates are off by about 1% (of the words of both
+    weeks, for the shared ones). Occurrences are exact.
+    """
+    dated = df.select(utc_week(written).alias("week_start"), text)
+    weeks = (
+        word_occurrences(dated, text, keep=["week_start"])
+        .groupBy("week_start")
+        .agg(F.theta_sketch_agg("word", lg_entries).alias("words"), F.count("*").alias("n_occurrences"))
+    )
+    before = weeks.select(F.date_add("week_start", 7).alias("week_start"), F.col("words").alias("words_before"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("words", "words_before"))
+    return weeks.join(before, "week_start", "left").select(
+        "week_start",
+        F.theta_sketch_estimate("words").alias("n_words_approx"),
+        F.coalesce(shared, F.lit(0)).alias("n_shared_approx"),
+        "n_occurrences",
+    )

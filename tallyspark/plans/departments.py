@@ -16,6 +16,8 @@ from tallyspark.operators.averages import (
 )
 from tallyspark.jobs.register_ingest import ingest_register
 from tallyspark.operators.columns import rename_column, select_columns
+from tallyspark.operators.dependencies import column_dependencies
+from tallyspark.operators.typos import one_typo_apart
 from tallyspark.plans.tables import table
 from tallyspark.session import scratch_path
 from tallyspark.sources.parquet import write_and_read_back
@@ -90,3 +92,13 @@ def validated_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every register row with ``valid`` and ``reason``, after writing accepted
     and quarantined rows to separate folders under the checkpoint root."""
     return ingest_register(spark, _register(spark, tables_dir), scratch_path(spark, "ingest"))
+
+
+def register_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which register columns determine which others, and how many rows break each rule."""
+    return column_dependencies(_register(spark, tables_dir))
+
+
+def misspelt_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region names that are a single typo apart."""
+    return one_typo_apart(_register(spark, tables_dir), "nom_region")

@@ -15,7 +15,9 @@ from tallyspark.functions.rows import render_row
 from tallyspark.operators import ordering
 from tallyspark.operators import reconcile as rc
 from tallyspark.operators.columns import sort_columns
+from tallyspark.operators.key_ranges import differing_key_ranges
 from tallyspark.operators.register_checks import check_against_register
+from tallyspark.operators.row_pairs import changed_row_pairs as pair_changed_rows
 from tallyspark.plans.tables import table
 from tallyspark.session import scratch_path
 
@@ -146,3 +148,18 @@ def actual_against_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the register knows each actual row's department, and in its region."""
     actual = table(spark, tables_dir, "actual_rows").select("row_id", "code_departement", "code_region")
     return check_against_register(actual, table(spark, tables_dir, "departements"))
+
+
+def differing_row_id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranges of row_id outside which both snapshots are equal."""
+    return differing_key_ranges(*_pair(spark, tables_dir), key="row_id")
+
+
+def changed_row_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unexpected rows paired with the missing rows that they were, by their values alone."""
+    return pair_changed_rows(*_pair(spark, tables_dir), key="row_id")
+
+
+def amount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the amounts of each region moved, by percentile."""
+    return rc.percentile_drift(*_pair(spark, tables_dir), key="code_region", measure="amount")

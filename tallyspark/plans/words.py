@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs.daily_merge import merge_days
-from tallyspark.operators import sketches
+from tallyspark.operators import deliveries, sketches
 from tallyspark.operators import wordcount as wc
 from tallyspark.operators.deliveries import late_lines, missing_line_ranges, redelivered_lines
 from tallyspark.plans.tables import table
@@ -100,3 +100,13 @@ def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often two words stand side by side, and how far that exceeds chance."""
     return wc.word_pairs(_lines(spark, tables_dir))
+
+
+def weekly_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct words each week has, and how many it shares with the week before."""
+    return sketches.weekly_vocabulary(_lines(spark, tables_dir))
+
+
+def delivery_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's deliveries: bursts of lines without a pause of an hour."""
+    return deliveries.delivery_sessions(_lines(spark, tables_dir), pause_seconds=3600)
