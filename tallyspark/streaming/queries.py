@@ -23,6 +23,7 @@ from tallyspark.functions.codes import department_number
 from tallyspark.operators.wordcount import word_occurrences
 from tallyspark.streaming.changelog import ChangelogSink, read_current
 from tallyspark.streaming.sources import line_stream, register_stream
+from tallyspark.streaming.triggers import with_trigger
 
 WORD_KEYS, WORD_VALUES = ["word"], ["count"]
 WINDOW_KEYS, WINDOW_VALUES = ["window_start", "word"], ["window_end", "count"]
@@ -44,17 +45,7 @@ def _start(
         .foreachBatch(ChangelogSink(output_dir, keys, values, compact_every))
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _trigger(writer, available_now, every).start()
-
-
-def _trigger(writer, available_now: bool, every: str | None):
-    """``every`` (e.g. "1 minute") keeps the query running on a processing-time
-    trigger; otherwise ``available_now`` processes what has arrived and stops."""
-    if every:
-        return writer.trigger(processingTime=every)
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer
+    return with_trigger(writer, available_now, every).start()
 
 
 def running_word_counts(lines: DataFrame) -> DataFrame:
@@ -159,7 +150,7 @@ def start_watermarked_word_count_stream(
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _trigger(writer, available_now, every).start()
+    return with_trigger(writer, available_now, every).start()
 
 
 def closed_hour_counts(spark: SparkSession, output_dir: str) -> DataFrame:
