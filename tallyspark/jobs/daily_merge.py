@@ -111,19 +111,21 @@ def merge_days(
     days: list[dt.date] | None = None,
     arrival: str = "loaded_at",
 ) -> DataFrame:
-    """Merge ``days`` (default: every arrival day in ``lines``) one at a time
-    in day order and return the cumulative table.
+    """Merge ``days`` (default: every arrival day in ``lines``) in day order
+    and return the cumulative table.
 
     ``lines`` must hold all lines of these days so far, since a day's new
     counts replace its earlier ones. A given day without lines is recorded as
-    merged with no words. A run that fails keeps the days it had recorded.
+    merged with no words. All days are recorded together, so a run that fails
+    before that merges none of them.
     """
     landed = land_daily_counts(lines, root, days, arrival)
     found = landed_days(spark, landed)
     version = merge_log(spark, root).agg(F.max("version")).first()[0] or 0
-    for day in sorted(set(found if days is None else days)):
-        version += 1
-        folder = f"{landed}/day={day.isoformat()}" if day in found else None
-        entry = spark.createDataFrame([(day, version, folder)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(_log_path(root))
+    entries = [
+        (day, version + i, f"{landed}/day={day.isoformat()}" if day in found else None)
+        for i, day in enumerate(sorted(set(found if days is None else days)), 1)
+    ]
+    if entries:
+        spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
     return cumulative_table(spark, root)
