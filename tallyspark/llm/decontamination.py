@@ -67,13 +67,15 @@ def _similarity(a: np.ndarray, b: np.ndarray) -> float:
 class BenchmarkIndex:
     """Some benchmark items, ready to be looked for in texts."""
 
-    def __init__(self, items: list[tuple], shingle_words: int, similarity: float, max_bits: int):
+    def __init__(self, items: list[tuple], shingle_words: int, similarity: float, max_bits: int, least_words: int = 1):
         self.shingle_words, self.similarity, self.max_bits = shingle_words, similarity, max_bits
         self.items: list[tuple] = []
         #: By number of words and their common hash, the items shorter than a shingle.
         self.short: dict[int, dict[int, list]] = {}
         for item, text in items:
             words = _hashes(text)
+            if len(words) < least_words:
+                continue
             if len(words) >= shingle_words:
                 self.items.append((item, window_hashes(words, shingle_words)))
             elif len(words):
@@ -167,13 +169,14 @@ def leaked_items(
     similarity: float = 0.8,
     max_bits: int = 23,
     items_at_once: int = 10_000,
+    least_words: int = 1,
 ) -> Column:
     """The items found in ``text``: ``array<struct<item, first_word, similarity>>``.
 
     ``first_word`` counts from 0; in scripts without spaces it counts characters.
     The array is empty for null and empty texts. Items shorter than a shingle
-    are found word for word only. Items without a word, and null ones, are
-    ignored. Repeated items are reported as often as they come.
+    are found word for word only. Items of fewer than ``least_words`` words are
+    ignored, and null ones too. Repeated items are reported as often as they come.
 
     The benchmark is sent to the tasks in blocks of ``items_at_once`` items,
     each a few megabytes. More items mean more blocks in the same pass.
@@ -196,17 +199,21 @@ def leaked_items(
     for row in benchmark.select(item_col, item_text_col).toLocalIterator():
         items.append(tuple(row))
         if len(items) == items_at_once:
-            blocks.append(lookup(BenchmarkIndex(items, shingle_words, similarity, max_bits)))
+            blocks.append(lookup(BenchmarkIndex(items, shingle_words, similarity, max_bits, least_words)))
             items = []
     if items or not blocks:
-        blocks.append(lookup(BenchmarkIndex(items, shingle_words, similarity, max_bits)))
+        blocks.append(lookup(BenchmarkIndex(items, shingle_words, similarity, max_bits, least_words)))
     return F.concat(*blocks)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", least_words: int = 3, **options
+) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns.
 
-    ``options`` are those of :func:`leaked_items`. Each row is judged where it
+    Items of one or two words, such as "Yes.", stand in too many documents to prove
+    a leak. No document is removed for an item of fewer than ``least_words`` words;
+    :func:`leaked_items` still reports them. ``options`` are those of :func:`leaked_items`. Each row is judged where it
     is read, without a shuffle.
     """
-    return docs.where(F.size(leaked_items(benchmark, F.col(text_col), **options)) == 0)
+    return docs.where(F.size(leaked_items(benchmark, F.col(text_col), least_words=least_words, **options)) == 0)

@@ -169,7 +169,8 @@ def train(
 ) -> LineField:
     """Fit a field on documents labelled 1 for good and 0 for bad.
 
-    Training is bounded by ``texts_per_class`` and ``chars_per_text``.
+    Training is bounded: it takes at most ``texts_per_class`` documents of each
+    label, and of longer texts ``chars_per_text`` characters from all over the text.
     """
     sides, _ = labelled_texts(docs, labels, id_col, text_col, label_col, texts_per_class, chars_per_text)
     return fit(*sides)

@@ -18,8 +18,11 @@ from tallyspark.session import scratch_path
 
 
 def source_sizes(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``(source, size)``: UTF-8 bytes of text per source, a null source included."""
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("double")
+    """``(source, size)``: UTF-8 bytes of text per source, a null source included.
+
+    Each document counts one byte more, so that a source of empty texts has a size too.
+    """
+    size = 1 + F.coalesce(F.octet_length(text_col), F.lit(0)).cast("double")
     return docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(size).alias("size"))
 
 
@@ -28,7 +31,7 @@ def tempered_weights(sizes: DataFrame, exponent: float = 0.7) -> DataFrame:
 
     An exponent of 1 keeps the sources' natural shares, and 0 makes them equal.
     """
-    return sizes.where("size > 0").select("source", F.pow("size", F.lit(exponent)).alias("weight"))
+    return sizes.select("source", F.pow("size", F.lit(exponent)).alias("weight"))
 
 
 def poisson_cdf(rate: Column) -> Column:
@@ -74,13 +77,9 @@ def mix_sources(
     very many are joined by a shuffle that splits hot sources.
     """
     spark = docs.sparkSession
-    rates = (
-        source_sizes(docs, source_col, text_col)
-        .join(
-            weights.where("weight > 0").select(F.col("source").alias("weighted"), "weight"),
-            F.col("source").eqNullSafe(F.col("weighted")),
-        )
-        .where("size > 0")
+    rates = source_sizes(docs, source_col, text_col).join(
+        weights.where("weight > 0").select(F.col("source").alias("weighted"), "weight"),
+        F.col("source").eqNullSafe(F.col("weighted")),
     )
     all_bytes, all_weights = rates.agg(F.sum("size"), F.sum("weight")).first()
     rate = F.lit(size * (all_bytes or 0) / (all_weights or 1)) * F.col("weight") / F.col("size")

@@ -24,11 +24,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
-from tallyspark.session import checkpoint_root
+from tallyspark.session import checkpoint_root, scratch_path
 
 _BITS = 64
 _SEED = 42
@@ -61,13 +61,15 @@ def fingerprints(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3
 ) -> DataFrame:
     """``(<id_col>, fingerprint)`` for every row of ``docs``."""
+    return docs.select(id_col, _fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint"))
 
+
+def _fingerprint_column(text: Column, shingle_words: int) -> Column:
     def of_texts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             yield pa.array([fingerprint(t.as_py(), shingle_words) for t in batch], pa.int64())
 
-    of_texts = F.arrow_udf(of_texts, "long")
-    return docs.select(id_col, of_texts(F.col(text_col)).alias("fingerprint"))
+    return F.arrow_udf(of_texts, "long")(text)
 
 
 def _ring(max_bits: int) -> list[np.uint64]:
@@ -196,6 +198,18 @@ def near_duplicate_groups(
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words)
     prints = prints.select(F.col(id_col).alias("id"), "fingerprint").checkpoint()
+    groups = _grouped(prints, max_bits).select("fingerprint", "component_id")
+    return prints.join(groups, "fingerprint").select(
+        F.col("id").alias(id_col), "fingerprint", "component_id"
+    )
+
+
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(fingerprint, root, component_id)`` for every fingerprint in ``prints``.
+
+    ``root`` is a fingerprint that names the group, and ``component_id`` the
+    smallest id in it, or null if no row of the group has one.
+    """
     smallest = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     links = fingerprint_links(smallest.select("fingerprint"), max_bits)
     stars = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
@@ -203,10 +217,7 @@ def near_duplicate_groups(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
-        F.col("id").alias(id_col), "fingerprint", "component_id"
-    )
+    return rooted.join(named, "root").select("fingerprint", "root", "component_id")
 
 
 def keep_one_per_group(
@@ -216,12 +227,21 @@ def keep_one_per_group(
     shingle_words: int = 3,
     max_bits: int = 2,
 ) -> DataFrame:
-    """The rows of ``docs`` that stand for their group, with all their columns.
+    """One row of ``docs`` for each group, with all its columns.
 
-    Of each group the row with the smallest id stays, once. Rows without an
-    id can't be named by one, so all of these stay.
+    The row with the smallest id stays; rows without an id come last. Of several
+    rows with that id in the group, the one with the smallest text stays. Rows of
+    other groups are not affected, also if they have the same id. The documents
+    are written to the shared scratch folder with their fingerprints, so that
+    these are computed once.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    chosen = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(chosen, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    spark = docs.sparkSession
+    path = scratch_path(spark, "fingerprinted")
+    of_text = _fingerprint_column(F.col(text_col), shingle_words)
+    docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), of_text.alias("fingerprint")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = _grouped(rows.select("id", "fingerprint"), max_bits)
+    text = F.col("doc")[text_col]
+    first = F.min_by("doc", F.struct(text.isNull(), text)).alias("doc")
+    named = rows.join(groups, "fingerprint").where(F.col("id").eqNullSafe(F.col("component_id")))
+    return named.groupBy("root").agg(first).select("doc.*")

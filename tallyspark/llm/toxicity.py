@@ -128,8 +128,8 @@ def train(
     """Fit a model on labelled documents.
 
     Training is bounded: it takes at most ``texts_per_class`` documents of each
-    label, chosen by a hash of the id, and ``chars_per_text`` characters of
-    each. A label that is null, or whose document is missing, is ignored. With
+    label, chosen by a hash of the id, and of longer texts ``chars_per_text``
+    characters from all over the text. A label that is null, or whose document is missing, is ignored. With
     no toxic or no ordinary text the model falls back on the labels' shares.
     """
     sides, share = labelled_texts(docs, labels, id_col, text_col, label_col, texts_per_class, chars_per_text)

@@ -23,6 +23,7 @@ from tallyspark.llm import (
     url_rules,
     warc,
 )
+from tallyspark.llm.samples import spread_sample
 
 #: Columns whose names the operators use inside.
 CLASHING = "part int, others string, id string, fingerprint string, doc string, score string, counts string, cdf string"
@@ -96,8 +97,16 @@ def test_near_duplicate_groups_match_all_pairs(spark, corpus):
     assert got == Counter((i, p, s) for (i, _), p, s in zip(corpus, prints, smallest))
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    ids = Counter(r.doc_id for r in kept.select("doc_id").collect())
-    assert ids == Counter({**{s: 1 for s in smallest if s is not None}, None: 2})
+    last = lambda row: (row[0] is None, row[0] or 0, row[1] is None, row[1] or "")
+    expected = Counter(min((corpus[k] for k in g), key=last) for g in {id(g): g for g in groups}.values())
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == expected
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (1, b), (2, b), (None, c), (None, c), (None, a), (1, a), (3, b)]
+    kept = simhash.keep_one_per_group(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (1, b), (None, c)])
 
 
 @pytest.mark.parametrize("max_bits", [0, 1, 2, 3, 5])
@@ -166,6 +175,15 @@ def test_short_and_unspaced_items_are_found():
     assert index.matches("Hamlet wrote who? ?!") == index.matches(None) == []
 
 
+def test_items_of_one_or_two_words_remove_no_document(spark):
+    benchmark = spark.createDataFrame([(1, "Yes."), (2, "not here"), (3, "red green blue")], "item_id int, text string")
+    docs = documents(spark, [(1, "yes, it is not here"), (2, "a red, green, blue flag"), (3, None)])
+    found = docs.select("doc_id", decontamination.leaked_items(benchmark, F.col("text")).alias("leaks")).collect()
+    assert {r.doc_id: [leak.item for leak in r.leaks] for r in found} == {1: [1, 2], 2: [3], 3: []}
+    assert {r.doc_id for r in decontamination.decontaminate(docs, benchmark).collect()} == {1, 3}
+    assert decontamination.decontaminate(docs, benchmark, least_words=1).count() == 1
+
+
 def test_long_texts_are_searched_in_pieces(monkeypatch):
     rng = random.Random(9)
     items = [(i, words(rng, 12 + i % 3)) for i in range(30)]
@@ -293,6 +311,23 @@ def test_common_licences_and_wordings(spark):
     assert spark.createDataFrame([("Use it, as you like!",)], "text string").select(own).first()[0] == ["Own"]
 
 
+def test_a_source_of_empty_texts_stays_in_the_mix(spark):
+    docs = documents(spark, [(3 * i, "some text") for i in range(50)] + [(3 * i + 1, None) for i in range(300)])
+    mixed = mixing.mix_sources(docs, mixing.tempered_weights(mixing.source_sizes(docs), exponent=1.0))
+    assert 200 < mixed.where("source = 's1'").count() < 400
+
+
+def test_training_texts_are_sampled_all_over(spark):
+    text = "".join(f"{i:05}" for i in range(10_000))
+    docs = documents(spark, [(1, text), (2, "short"), (3, None)])
+    got = dict(docs.select("doc_id", spread_sample(F.col("text"), 1000)).collect())
+    pieces = got[1].split("\n")
+    assert (got[2], got[3]) == ("short", None)
+    assert pieces[0] == text[:50] and pieces[-1] == text[-50:] and all(p in text for p in pieces)
+    places = [text.index(p) for p in pieces]
+    assert len(places) == 20 and max(b - a for a, b in zip(places, places[1:])) < 2 * len(text) / 20
+
+
 def best_labels(scores, agree):
     """The labels with the best total, by trying all of them."""
     options = [[]]
