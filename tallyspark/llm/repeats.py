@@ -36,6 +36,9 @@ from tallyspark.llm.text import covered, split_words, window_hashes, word_hashes
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LAST_ID = np.iinfo(np.int64).max
+_CHECK = np.uint64(0xC2B2AE3D27D4EB4F)
+#: Text in one group. A task holds one group at a time, a few times over.
+_GROUP_BYTES = 1 << 23
 
 
 class _Group:
@@ -56,21 +59,36 @@ class _Group:
         at = np.nonzero(self.left >= width)[0]
         return at, window_hashes(self.hashes, width)[at]
 
+    def checks(self, width: int) -> np.ndarray:
+        """A second, independent hash of the windows that start at each place."""
+        return window_hashes((self.hashes ^ self.hashes >> np.uint64(31)) * _CHECK, width)
+
     def ids(self) -> np.ndarray:
         ids = self.table["id"].fill_null(_LAST_ID).to_numpy()
         return np.repeat(ids, self.lengths)
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it, the first place included."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
 class _Kinds:
     """The distinct hashes among some windows, in ascending order.
 
-    Buckets are ranges of hashes, so each holds one slice of them.
+    Buckets are ranges of hashes, so each holds one slice of them. With ``checks``,
+    a second hash of each window, windows are alike only if both hashes are.
     """
 
-    def __init__(self, hashes: np.ndarray, buckets: int):
-        self.hashes, self.first, self.of_window, self.times = np.unique(
-            hashes, return_index=True, return_inverse=True, return_counts=True
-        )
+    def __init__(self, hashes: np.ndarray, buckets: int, checks: np.ndarray | None = None):
+        if checks is None:
+            self.hashes, self.first, self.of_window, self.times = np.unique(
+                hashes, return_index=True, return_inverse=True, return_counts=True
+            )
+        else:
+            order = np.lexsort((checks, hashes))
+            self.first = order[_changes(hashes[order]) | _changes(checks[order])]
+            self.hashes, self.checks = hashes[self.first], checks[self.first]
         bucket = (self.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64)).tolist()
         self.slices = [slice(*ends) for ends in zip(cuts, cuts[1:])]
@@ -98,7 +116,7 @@ _KEYS = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("keys", pa.bin
 _HITS = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("hits", pa.binary())])
 _FULL = pa.schema(
     [("part", pa.int32()), ("bucket", pa.int32())]
-    + [(name, pa.binary()) for name in ("hashes", "ids", "places", "again")]
+    + [(name, pa.binary()) for name in ("hashes", "checks", "ids", "places", "again")]
 )
 _LATER = pa.schema([("part", pa.int32()), ("places", pa.binary())])
 
@@ -143,23 +161,23 @@ def _extend(part: int, table: pa.Table, answers: pa.Table, window: int, buckets:
     hits = np.cumsum(hits)
     at, hashes = group.windows(window)
     near = hits[at + window - block + 1] > hits[at]
-    at, kinds = at[near].astype(np.uint32), _Kinds(hashes[near], buckets)
-    hashes, ids, places = kinds.hashes, group.ids()[at[kinds.first]], at[kinds.first]
-    rows = [
-        (part, b, hashes[own].tobytes(), ids[own].tobytes(), places[own].tobytes(), b"") for b, own in kinds.by_bucket()
-    ]
-    return _rows([*rows, (part, part, b"", b"", b"", np.delete(at, kinds.first).tobytes())], _FULL)
+    kinds = _Kinds(hashes[near], buckets, group.checks(window)[at[near]])
+    at = at[near].astype(np.uint32)
+    columns = kinds.hashes, kinds.checks, group.ids()[at[kinds.first]], at[kinds.first]
+    rows = [(part, b, *(c[own].tobytes() for c in columns), b"") for b, own in kinds.by_bucket()]
+    return _rows([*rows, (part, part, b"", b"", b"", b"", np.delete(at, kinds.first).tobytes())], _FULL)
 
 
 def _later(table: pa.Table) -> pa.Table:
     """The places of all windows but the first of each kind in the corpus."""
     whole = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
-    hashes, ids, places = whole("hashes", np.uint64), whole("ids", np.int64), whole("places", np.uint32)
+    hashes, checks = whole("hashes", np.uint64), whole("checks", np.uint64)
+    ids, places = whole("ids", np.int64), whole("places", np.uint32)
     sizes = [len(x.as_py()) // 4 for x in table["places"]]
     parts = np.repeat(table["part"].to_numpy(), sizes)
-    order = np.lexsort((places, parts, ids, hashes))
+    order = np.lexsort((places, parts, ids, checks, hashes))
     again = np.zeros(len(order), bool)
-    again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    again[order] = ~(_changes(hashes[order]) | _changes(checks[order]))
     cuts = np.cumsum(sizes)[:-1]
     found = zip(table["part"].to_pylist(), np.split(places, cuts), np.split(again, cuts), table["again"].to_pylist())
     return _rows([(part, p[a].tobytes() + known) for part, p, a, known in found], _LATER)
@@ -203,6 +221,7 @@ def remove_repeats(
     text_col: str = "text",
     window: int = 20,
     counts_col: str | None = None,
+    groups: int | None = None,
 ) -> DataFrame:
     """``docs`` with the words of repeated passages taken out of the text.
 
@@ -213,29 +232,35 @@ def remove_repeats(
     A null text stays null and has no words. Documents without an id count as
     later than all others. Rows with equal ids are ordered by text, so that of
     repeated rows the first keeps its words.
+
+    ``groups`` is how many groups the documents are dealt into. It has no part in
+    the result. By default a group holds about 8 MB of text, and there are at least
+    as many groups as shuffle partitions.
     """
     if window < 2:
         raise ValueError(f"window must be at least 2 words, not {window}")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if groups is None:
+        text_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+        groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // _GROUP_BYTES)
     key, text = F.col(id_col).cast("long"), F.col(text_col)
     others = [c for c in docs.columns if c not in (text_col, counts_col)]
     dealt = docs.select(
-        F.pmod(F.xxhash64(key, F.when(key.isNull(), text)), F.lit(parts)).cast("int").alias("part"),
+        F.pmod(F.xxhash64(key, F.when(key.isNull(), text)), F.lit(groups)).cast("int").alias("part"),
         key.alias("id"),
         text.alias("text"),
         F.struct(*others).alias("others"),
     )
     block = window // 2
     keys = dealt.groupBy("part").applyInArrow(
-        lambda key, table: _probe(key[0].as_py(), table, block, parts), "part int, bucket int, keys binary"
+        lambda key, table: _probe(key[0].as_py(), table, block, groups), "part int, bucket int, keys binary"
     )
     hits = keys.groupBy("bucket").applyInArrow(_match, "part int, bucket int, hits binary")
     full = (
         dealt.groupBy("part")
         .cogroup(hits.groupBy("part"))
         .applyInArrow(
-            lambda key, table, answers: _extend(key[0].as_py(), table, answers, window, parts),
-            "part int, bucket int, hashes binary, ids binary, places binary, again binary",
+            lambda key, table, answers: _extend(key[0].as_py(), table, answers, window, groups),
+            "part int, bucket int, hashes binary, checks binary, ids binary, places binary, again binary",
         )
     )
     later = full.groupBy("bucket").applyInArrow(_later, "part int, places binary")

@@ -52,9 +52,10 @@ def corpus():
     return list(enumerate(texts)) + [(None, texts[5]), (None, None), (2, texts[2])]
 
 
-def test_repeats_match_a_scan_of_all_windows(spark, corpus):
+@pytest.mark.parametrize("groups", [None, 1, 7, 500])
+def test_repeats_match_a_scan_of_all_windows(spark, corpus, groups):
     docs = documents(spark, corpus)
-    rows = repeats.remove_repeats(docs, window=20, counts_col="counts").collect()
+    rows = repeats.remove_repeats(docs, window=20, counts_col="counts", groups=groups).collect()
     assert len(rows) == len(corpus)
     seen, expected = set(), Counter()
     for i, text in sorted(corpus, key=lambda x: (x[0] is None, x[0] or 0, x[1] is None, x[1] or "")):
