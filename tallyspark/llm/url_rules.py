@@ -44,6 +44,13 @@ def _ranges(splits: list[str], prefix: str) -> range:
     return range(bisect_right(splits, prefix), last + 1)
 
 
+def _sample(lookups: DataFrame, size: int) -> DataFrame:
+    """About ``size`` keys, however many tasks read them: those of rows with a small enough hash."""
+    share = min(1.0, size / max(1, lookups.count()))
+    draw = F.shiftrightunsigned(F.xxhash64("host", "path", "key"), 11)
+    return lookups.where(draw <= int(share * (1 << 53))).select(F.substring("key", 1, _RANGE_KEY_CHARS).alias("key"))
+
+
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, open_rules = None, []
     for batch in batches:
@@ -95,8 +102,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
         .distinct()
         .select("host", "path", F.explode(F.transform(depths, lambda n: _key(F.slice(own, -n, n), F.col("path")))).alias("key"))
     )
-    sample = lookups.select(F.substring("key", 1, _RANGE_KEY_CHARS).alias("key")).orderBy(F.xxhash64("key"), "key")
-    sample = sorted(row.key for row in sample.limit(parts * _SAMPLES_PER_RANGE).collect())
+    sample = sorted(row.key for row in _sample(lookups, parts * _SAMPLES_PER_RANGE).collect())
     splits = sorted(set(sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
 
     range_of = F.arrow_udf(lambda keys: pa.array([bisect_right(splits, k.as_py()) for k in keys], pa.int32()), "int")

@@ -257,6 +257,12 @@ def test_longest_url_rule_wins(spark):
     assert Counter((r.row.url, r.host, r.path, r.rule, r.verdict) for r in got) == Counter(map(judge, urls))
 
 
+def test_the_sample_of_keys_does_not_grow_with_the_tasks(spark):
+    for tasks in (1, 200):
+        keys = spark.range(0, 50_000, 1, tasks).select(F.lit("h").alias("host"), F.col("id").cast("string").alias("path"), F.lit("net.").alias("key"))
+        assert 400 < url_rules._sample(keys, 500).count() < 600
+
+
 def test_archives_give_back_every_page(spark, scratch):
     big, other = "é" * 600, "WARC/1.1\r\n\r\n" * 100
     rows = [(1, "http://a/", big), (5, None, big), (3, "http://b/ x\n", big), (2, "u", other), (4, "u", "small"), (6, "u", "small"), (7, "u", None), (8, "u", ""), (None, "u", other)]
