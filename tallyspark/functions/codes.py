@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyspark.functions.words import WHITESPACE_RUN
+
 # Java regular expressions, anchored at the very start (\A) and end (\z) of the
 # text so that a trailing line feed cannot slip past "$".
 DIGITS_ONLY = r"\A[0-9]+\z"
@@ -64,6 +66,18 @@ def normalised_name(c: str | Column) -> Column:
     return F.regexp_replace(F.trim(_col(c)), " +", " ")
 
 
+def repaired_text(c: str | Column) -> Column:
+    """The text with full-width digits made ASCII and ASCII white space trimmed,
+    runs of it inside made one space; null if nothing is left."""
+    text = F.regexp_replace(F.translate(_col(c), FULL_WIDTH_DIGITS, ASCII_DIGITS), WHITESPACE_RUN, " ")
+    return F.nullif(F.trim(text), F.lit(""))
+
+
+def repaired_code(c: str | Column) -> Column:
+    """The repaired text, with a leading zero if it is a single digit."""
+    return F.regexp_replace(repaired_text(c), r"\A([0-9])\z", "0$1")
+
+
 def bare_code(c: str | Column) -> Column:
     """The code without leading zeros, so that ``7`` and ``07`` are equal; null
     for an empty code, which equals nothing."""

@@ -3,6 +3,7 @@
     python -m tallyspark.jobs region-average  <register-csv> <output>
     python -m tallyspark.jobs word-count      <text-path> <output>
     python -m tallyspark.jobs ingest-register <register-csv> <output-root>
+    python -m tallyspark.jobs clean-register  <register-csv> <output> <set-aside>
     python -m tallyspark.jobs daily-merge     <lines-parquet> <table-root> [YYYY-MM-DD ...]
     python -m tallyspark.jobs reconcile       <actual-parquet> <expected-parquet> <output> [--scale N] [--key COLUMN]
 
@@ -25,6 +26,10 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
+    p = sub.add_parser("clean-register")
+    p.add_argument("input")
+    p.add_argument("output")
+    p.add_argument("set_aside")
     p = sub.add_parser("daily-merge")
     p.add_argument("input")
     p.add_argument("output")
@@ -54,6 +59,10 @@ def main(argv: list[str] | None = None) -> None:
         # the validation rules and land in quarantine instead of stopping the job.
         register = read_register_csv(spark, args.input, mode="PERMISSIVE")
         ingest_register(spark, register, args.output)
+    elif args.job == "clean-register":
+        from tallyspark.jobs.register_master import register_master_job
+
+        register_master_job(spark, args.input, args.output, args.set_aside)
     elif args.job == "reconcile":
         from tallyspark.jobs.reconcile_tables import reconcile_tables
 

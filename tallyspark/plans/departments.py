@@ -15,6 +15,7 @@ from tallyspark.operators.averages import (
     with_group_average,
 )
 from tallyspark.jobs.register_ingest import ingest_register
+from tallyspark.jobs.register_master import master_register as clean_register
 from tallyspark.operators.columns import rename_column, select_columns
 from tallyspark.operators.dependencies import column_dependencies
 from tallyspark.operators.typos import one_typo_apart
@@ -102,3 +103,8 @@ def register_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def misspelt_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region names that are a single typo apart."""
     return one_typo_apart(_register(spark, tables_dir), "nom_region")
+
+
+def master_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One repaired row per department, with one name per region."""
+    return clean_register(_register(spark, tables_dir))

@@ -15,6 +15,7 @@ from tallyspark.functions.rows import render_row
 from tallyspark.operators import ordering
 from tallyspark.operators import reconcile as rc
 from tallyspark.operators.columns import sort_columns
+from tallyspark.operators.hotspots import difference_hotspots as find_hotspots
 from tallyspark.operators.key_ranges import differing_key_ranges
 from tallyspark.operators.register_checks import check_against_register
 from tallyspark.operators.row_pairs import changed_row_pairs as pair_changed_rows
@@ -163,3 +164,11 @@ def changed_row_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the amounts of each region moved, by percentile."""
     return rc.percentile_drift(*_pair(spark, tables_dir), key="code_region", measure="amount")
+
+
+def difference_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the differing rows pile up: by region, month, tag and every combination of them."""
+    tags = F.when(F.size("tags") > 0, F.array_distinct("tags")).otherwise(F.array(F.lit(None).cast("string")))
+    month = F.trunc("measured_on", "month")
+    dimensions = {"code_region": F.array("code_region"), "month": F.array(month), "tag": tags}
+    return find_hotspots(*_pair(spark, tables_dir), dimensions)
