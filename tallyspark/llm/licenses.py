@@ -39,6 +39,14 @@ SENTENCES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
         " that the following conditions are met"
     ),
+    "bsd-endorse": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission"
+    ),
+    "bsd-endorse-university": (
+        "Neither the name of the University nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission"
+    ),
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
     "mpl-2-line": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "isc-grant": (
@@ -71,6 +79,8 @@ RULES = [
     ("Apache-2.0", ["named:Apache-2.0"]),
     ("MIT", ["mit-grant", "mit-keep"]),
     ("MIT", ["named:MIT"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-endorse-university"]),
     ("BSD", ["bsd-grant"]),
     ("MPL-2.0", ["mpl-2"]),
     ("MPL-2.0", ["mpl-2-line"]),
@@ -101,6 +111,23 @@ NAMES = {
 }
 
 
+#: The titles above the texts of whole licences, and the versions' dates where they belong to it.
+TITLES = {
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "Artistic-1.0": 'The "Artistic License"',
+}
+SENTENCES.update((f"{licence}-title", title) for licence, title in TITLES.items())
+
+
 def _add_gnu(short: str, family: str, versions: list[str]) -> None:
     """The usual notices of a GNU licence, for any or only one of its versions."""
     terms = f"you can redistribute it and/or modify it under the terms of the GNU {family} Public License"
@@ -114,6 +141,9 @@ def _add_gnu(short: str, family: str, versions: list[str]) -> None:
         SENTENCES[f"{name}-later"] = f"{terms} {published}, {later}"
         SENTENCES[f"{name}-only"] = f"{terms} {published}, version {number}"
         SENTENCES[f"{name}-first"] = f"{terms} version {number} {published}"
+        # A whole licence ends with an example of its notice, which grants nothing.
+        for example in ([f"{name}-later"], [any_version, f"later-than-{number}"]):
+            RULES.append((name, [f"{name}-title", *example]))
         RULES.append((f"{name}-or-later", [f"{name}-later"]))
         RULES.append((f"{name}-or-later", [any_version, f"later-than-{number}"]))
         RULES.extend((name, [f"{name}-{form}"]) for form in ("only", "first"))
@@ -128,6 +158,8 @@ _add_gnu("LGPL", "Lesser General", ["3.0", "2.1"])
 _add_gnu("LGPL", "Library General", ["2.0"])
 _add_gnu("AGPL", "Affero General", ["3.0"])
 
+RULES.extend((_licence, [f"{_licence}-title"]) for _licence in TITLES)
+
 for _short, _long in {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
@@ -141,19 +173,24 @@ for _short, _long in {
 
 #: What stands before the name, and what may be left out of it.
 _BEFORE_NAME = (
-    r"^(?:(?:it |(?:this|these|the|all|our) (?:[^ ]+ ){0,6}?)(?:is|are) )?"
+    r"^(?:(?:except|unless) (?:where )?(?:otherwise )?(?:noted|stated|indicated) )?"
+    r"(?:(?:it |(?:this|these|the|all|our|content|code|text|documentation|materials?) (?:[^ ]+ ){0,6}?)(?:is|are) )?"
     r"(?:licensed|released|distributed|published|provided|available|made available) under "
-    r"(?:the terms (?:and conditions )?of )?(?:the |an? )?|^spdx license identifier |^license "
+    r"(?:the terms (?:and conditions )?of )?(?:either (?:of )?)?(?:the |an? )?|^spdx license identifier |^license "
 )
 _OPTIONAL = (
     r" (?:which|see) .*$|\b(?:licen[sc]e|version|gnu|international|unported|universal|only|any|at your option)\b"
     r"|v(?=[ 0-9]*[0-9])|(?<=[0-9]) 0\b"
 )
+#: What stands between licences to choose from, or that all hold.
+_CHOICE = r" (?:or(?! later)|and)(?: the)? "
 #: The start of a GNU notice, which may be a sentence of its own.
 _FREE_SOFTWARE = r"^(?:[^ ]+ ){1,4}is free software (?=you can )"
 
 #: Where a sentence that may run over several lines ends, and where a line does.
 _ENDS = r"[.;:!?]+\s+|\n\s*\n", r"\n"
+#: Between identifiers: each has a space of its own on either side.
+_NEXT = "  "
 
 
 def _normalised(sentence: str) -> str:
@@ -176,7 +213,9 @@ def _identifiers(text: Column, end: str, sentences: dict[str, str], names: dict[
     def identifier(s: Column) -> Column:
         name = F.regexp_replace(F.regexp_replace(s, _BEFORE_NAME, ""), _OPTIONAL, " ")
         name = F.trim(F.regexp_replace(name, " +", " "))
-        return F.when(s.isin(*known), _lookup(known)[s]).when(s.rlike(_BEFORE_NAME), _lookup(named)[name])
+        choices = F.transform(F.split(name, _CHOICE), lambda n: _lookup(named)[n])
+        any_named = F.coalesce(_lookup(named)[name], F.nullif(F.array_join(choices, _NEXT), F.lit("")))
+        return F.when(s.isin(*known), _lookup(known)[s]).when(s.rlike(_BEFORE_NAME), any_named)
 
     normalised = F.transform(
         F.split(text, end), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
@@ -203,13 +242,12 @@ def licenses(
     its key in ``names``; those come after all rules that don't list them.
     """
     rules = [*rules, *((licence, [f"named:{licence}"]) for licence in names)]
-    found = F.concat(
-        _identifiers(text, _ENDS[0], sentences, names),
-        F.array(F.lit("|")),
-        _identifiers(text, _ENDS[1], sentences, names),
-    )
-    sequence = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
-    steps = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(f" {' '.join(ids)} ").alias("ids")) for n, ids in rules))
+    both = F.array(F.struct(*(_identifiers(text, end, sentences, names).alias(by) for end, by in zip(_ENDS, ("stop", "line")))))
+    # Lines that only say again what the sentences said are left out.
+    again = lambda x: F.size(F.array_except(x["line"], x["stop"])) == 0
+    found = F.transform(both, lambda x: F.when(again(x), x["stop"]).otherwise(F.concat(x["stop"], F.array(F.lit("|")), x["line"])))[0]
+    sequence = F.concat(F.lit(" "), F.array_join(found, _NEXT), F.lit(" "))
+    steps = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(f" {_NEXT.join(ids)} ").alias("ids")) for n, ids in rules))
     start = F.struct(F.coalesce(sequence, F.lit("")).alias("left"), F.array().cast("array<string>").alias("names"))
     return F.aggregate(
         steps,

@@ -312,10 +312,26 @@ def test_common_licences_and_wordings(spark):
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0\nwhich is available at x": ["EPL-2.0"],
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
     }
+    rows |= {
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: (GPL-2.0 or later AND BSD-3-Clause)": ["BSD-3-Clause", "GPL-2.0-or-later"],
+        "Except where noted, content on this site is licensed under a CC BY 4.0 license.": ["CC-BY-4.0"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT": ["CC0-1.0"],
+        "  GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n Copyright": ["LGPL-3.0"],
+        "\n\n  GNU Free Documentation License\n    Version 1.3, 3 November 2008\n\n\n Copyright": ["GFDL-1.3"],
+        'The "Artistic License"\n\n\tPreamble\n\nThe intent': ["Artistic-1.0"],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nPreamble\n\nThis program is free software: "
+        f"{gnu.format('General')}, either version 3 of the License, or (at your option) any later version.": ["GPL-3.0"],
+        f"{licenses.SENTENCES['bsd-grant']}:\n1. Redistributions\n3. {licenses.SENTENCES['bsd-endorse']}.": ["BSD-3-Clause"],
+    }
     table = spark.createDataFrame([(t,) for t in rows], "text string")
     assert dict(table.select("text", licenses.licenses(F.col("text"))).collect()) == rows
     own = licenses.licenses(F.col("text"), {"x": "Use it as you like"}, [("Own", ["x"])], {})
     assert spark.createDataFrame([("Use it, as you like!",)], "text string").select(own).first()[0] == ["Own"]
+    own = licenses.licenses(F.col("text"), {"a": "First part", "b": "Second part"}, [("Long", ["a", "b"]), ("Short", ["b"])], {})
+    twice = "First part. Second part. First part. Second part. "
+    assert spark.createDataFrame([(twice,)], "text string").select(own).first()[0] == ["Long"]
 
 
 def test_a_source_of_empty_texts_stays_in_the_mix(spark):
