@@ -13,6 +13,7 @@ from tallyspark.jobs.daily_merge import merge_days
 from tallyspark.operators import deliveries, sketches
 from tallyspark.operators import wordcount as wc
 from tallyspark.operators.deliveries import late_lines, missing_line_ranges, redelivered_lines
+from tallyspark.operators.mentions import name_mentions
 from tallyspark.plans.tables import table
 from tallyspark.session import scratch_path
 
@@ -110,3 +111,8 @@ def weekly_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's deliveries: bursts of lines without a pause of an hour."""
     return deliveries.delivery_sessions(_lines(spark, tables_dir), pause_seconds=3600)
+
+
+def department_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often, and in how many files, the text names each department of the register."""
+    return name_mentions(_lines(spark, tables_dir), table(spark, tables_dir, "departements"), "nom_departement")
