@@ -4,10 +4,17 @@ White space always starts a new piece for a byte-level tokenizer, whatever
 stands before it. A text can therefore be cut there and the pieces counted
 alone, and pieces seen before need no second encoding.
 
-A huge document is never encoded whole. It is read in chunks that overlap, each
-encoded with the offsets of its pieces. Two neighbours are spliced at the first
-offset in which both start a piece. Where they share none, as in a long run
-without white space, the overlap is widened until they do.
+A huge document is read in chunks that overlap, each encoded with the offsets of
+its tokens. A chunk starts where a token of the chunk before it does. Neighbours
+are spliced where it is certain that the whole text has the same tokens:
+
+- where both start a word, as the tokenizer splits words by what follows only, or
+- in a run without such a place, after a token that both have. Byte pair encoding
+  gives the one sequence in which every two neighbouring tokens stay apart when
+  encoded alone, and the spliced sequence has no other neighbours than its parts.
+
+Where neither is found, the overlap is widened. Only a text in which even a whole
+chunk of overlap has no such place is encoded in one piece.
 """
 
 from __future__ import annotations
@@ -17,7 +24,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +36,14 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _CACHED_PIECES, _CACHED_CHARS = 300_000, 64
 
 
+class _Token(NamedTuple):
+    start: int
+    end: int
+    id: int
+    #: Whether it is the first token of a word.
+    first: bool
+
+
 class TokenCounter:
     """Counts tokens by a vocabulary in the ``tokenizers`` JSON format."""
 
@@ -36,11 +51,17 @@ class TokenCounter:
         spec = json.loads(vocabulary)
         split = spec.get("pre_tokenizer") or {}
         plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        model = spec.get("model") or {}
+        plain = plain and not model.get("dropout") and not model.get("ignore_merges")
         added = spec.get("added_tokens") or []
         loose = any(t["lstrip"] or t["rstrip"] or re.search(f"[{_SPACE}]", t["content"]) for t in added)
         if not plain or spec.get("normalizer") or loose:
             raise ValueError("only byte-level vocabularies that leave the text as it is can be counted in pieces")
-        self.vocabulary, self.chunk, self.overlap = vocabulary, chunk, overlap
+        # Offsets are needed as they are, without the spaces trimmed off.
+        self.vocabulary = json.dumps({**spec, "post_processor": None})
+        self.chunk, self.overlap = chunk, overlap
+        #: How far the end of a chunk can change what its last words look like.
+        self.margin = max([4, *(len(t["content"]) for t in added)])
         self._counts: dict[str, int] = {}
 
     def __getstate__(self) -> dict:
@@ -76,26 +97,49 @@ class TokenCounter:
             return 0
         if len(text) <= self.chunk:
             return sum(self._encode(text)[1])
-        total, at, end = 0, 0, self.chunk
-        known = self._offsets(text, at, end)
+        total, end = 0, self.chunk
+        known = self._tokens(text, 0, end)
         while end < len(text):
-            overlap, step = self.overlap, max(self.chunk, end - at)
+            overlap, ahead_end = self.overlap + self.margin, end + self.chunk
             while True:
-                low = max(at, end - overlap)
-                ahead = self._offsets(text, low, end + step)
-                common = next((offset for offset in ahead if offset in known), None)
-                if common is not None:
+                back = next((i for i, t in enumerate(known) if t.start >= end - overlap and self._apart(known, i)), 0)
+                ahead = self._tokens(text, known[back].start, ahead_end)
+                splice = self._splice(known[back:], ahead, end - self.margin)
+                if splice:
                     break
+                if not back:
+                    return len(self._tokenizer.encode(text, add_special_tokens=False))
                 overlap *= 2
-            total += sum(n for offset, n in known.items() if offset < common)
-            known = {offset: n for offset, n in ahead.items() if offset >= common}
-            at, end = common, end + step
-        return total + sum(known.values())
-
-    def _offsets(self, text: str, start: int, end: int) -> dict[int, int]:
-        """Where each piece of ``text[start:end]`` starts, and its tokens."""
-        pieces, counts = self._encode(text[start:end])
-        return dict(zip(accumulate(map(len, pieces), initial=start), counts))
+            total += back + splice[0]
+            known, end = ahead[splice[1] :], ahead_end
+        return total + len(known)
+
+    def _tokens(self, text: str, start: int, end: int) -> list[_Token]:
+        """The tokens of ``text[start:end]``, with their places in ``text``."""
+        found = self._tokenizer.encode(text[start:end], add_special_tokens=False)
+        words = found.word_ids
+        return [
+            _Token(start + a, start + b, token, word != before)
+            for (a, b), token, word, before in zip(found.offsets, found.ids, words, [None, *words])
+        ]
+
+    @staticmethod
+    def _apart(tokens: list[_Token], i: int) -> bool:
+        """Whether token ``i`` starts with a character, not inside one."""
+        return i == 0 or i == len(tokens) or tokens[i].start >= tokens[i - 1].end
+
+    def _splice(self, known: list[_Token], ahead: list[_Token], limit: int) -> tuple[int, int] | None:
+        """How many tokens of each come before a place where both can be joined."""
+        words = {t.start: i for i, t in enumerate(known) if i and t.first and t.start <= limit}
+        others = {t.start: i for i, t in enumerate(ahead) if i and t.first and t.start <= limit}
+        common = words.keys() & others.keys()
+        if common:
+            return words[min(common)], others[min(common)]
+        if words or others:
+            return None
+        same = {t[:3]: i + 1 for i, t in enumerate(known) if t.end <= limit and self._apart(known, i + 1)}
+        shared = ((same[t[:3]], i + 1) for i, t in enumerate(ahead) if t[:3] in same and self._apart(ahead, i + 1))
+        return next(shared, None)
 
 
 def count_tokens(
