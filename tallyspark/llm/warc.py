@@ -3,8 +3,10 @@
 Pages with equal payloads are found by digest: only headers are grouped. The
 page with the largest id becomes the response, and the others are written as
 revisit records that refer to it and leave the payload out. Archives are WARC
-1.1 files, compressed with gzip. Spark writes them as text whose lines end like
-a WARC record does, so they can go to any store that Spark can write to.
+1.1 files in which each record is a gzip member of its own, so that a reader can
+start at any record. Spark writes each archive as a single row of text that holds
+its bytes, so archives can go to any store that Spark can write to, and a task that
+is repeated leaves nothing behind.
 """
 
 from __future__ import annotations
@@ -16,8 +18,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import is_remote
 
-_END = "\r\n\r\n"
+from tallyspark.session import scratch_path
+from tallyspark.sources.parquet import hadoop_path
+
+_END = b"\r\n\r\n"
+#: What ends an archive: an empty gzip member.
+_LAST_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 _RECORD = pa.schema(
     [
         ("record_id", pa.string()),
@@ -39,18 +47,24 @@ def resolve_revisits(
     ``refers_to`` is the largest id among pages with the same payload, or null
     for that page itself and for payloads under ``least_bytes``. A null payload
     is empty. Pages without an id refer to others but are never referred to.
+
+    The repeated digests are written to the shared scratch folder first. If they
+    are few, Spark sends them to the pages, and no payload is shuffled.
     """
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     headers = pages.select(F.struct("*").alias("page"), F.col(id_col).alias("id"), payload.alias("payload")).select(
         "page", "id", F.sha1(F.col("payload").cast("binary")).alias("digest"), F.octet_length("payload").cast("long").alias("bytes")
     )
-    originals = (
+    path = scratch_path(pages.sparkSession, "repeated-digests")
+    (
         headers.where(F.col("bytes") >= least_bytes)
         .groupBy("digest")
         .agg(F.max("id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .select("digest", "original")
+        .write.parquet(path)
     )
+    originals = pages.sparkSession.read.parquet(path)
     refers_to = F.when(~F.col("id").eqNullSafe(F.col("original")), F.col("original"))
     return headers.join(originals, "digest", "left").select("page", "digest", "bytes", refers_to.alias("refers_to"))
 
@@ -64,6 +78,34 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
+def _pack(archive_bytes: int):
+    """Turns records into archives of about ``archive_bytes``, each a row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = bytearray()
+        for batch in batches:
+            for record in batch.column("record"):
+                archive += gzip.compress(record.as_py() + _END, 6, mtime=0)
+                if len(archive) >= archive_bytes:
+                    yield pa.RecordBatch.from_pydict({"archive": [bytes(archive)]})
+                    archive.clear()
+        if archive:
+            yield pa.RecordBatch.from_pydict({"archive": [bytes(archive)]})
+
+    return pack
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the files that Spark wrote to ``path`` the usual ending of archives."""
+    if is_remote():
+        return  # without access to the file system, they keep the ending .txt
+    fs, folder = hadoop_path(spark, path)
+    for file in fs.listStatus(folder):
+        name = file.getPath().getName()
+        if name.endswith(".txt"):
+            fs.rename(file.getPath(), hadoop_path(spark, f"{path}/{name.removesuffix('.txt')}.warc.gz")[1])
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -72,12 +114,14 @@ def write_archives(
     payload_col: str = "html",
     least_bytes: int = 1000,
     date: str | None = None,
-    records_per_file: int = 10_000,
+    archive_bytes: int = 16 << 20,
 ) -> None:
     """Write one record per row of ``pages`` to new archives in the folder ``path``.
 
     ``date`` is the records' ISO date in UTC, now by default. White space in a
-    url would break its header and is left out.
+    url would break its header and is left out. Rows that share an id each get a
+    record with that id. An archive is closed once it has ``archive_bytes``, so one
+    with a very long page is as much larger; a task holds one archive at a time.
     """
     page = F.col("page")
     payload = F.coalesce(page[payload_col].cast("string"), F.lit(""))
@@ -104,12 +148,15 @@ def write_archives(
     (
         resolve_revisits(pages, id_col, payload_col, least_bytes)
         .withColumn("block", block)
-        .select(record.alias("value"))
-        .write.option("lineSep", _END)
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", records_per_file)
+        .select(record.cast("binary").alias("record"))
+        .mapInArrow(_pack(archive_bytes), "archive binary")
+        .select(F.col("archive").cast("string"))
+        .write.option("encoding", "ISO-8859-1")
+        .option("lineSep", _LAST_MEMBER)
+        .option("maxRecordsPerFile", 1)
         .text(path)
     )
+    _name_archives(pages.sparkSession, path)
 
 
 def _headers(file: io.BufferedIOBase) -> dict[str, str]:

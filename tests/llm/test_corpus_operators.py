@@ -1,10 +1,14 @@
 """Each operator against a plain version of itself, on small rows that the
 tests make up, odd ones among them."""
 
+import gzip
 import hashlib
 import os
 import random
+import re
+import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import xxhash
@@ -227,6 +231,23 @@ def test_token_counts_match_the_library(spark, corpus):
     assert Counter(tuple(r) for r in counted.select("doc_id", "n_tokens").collect()) == expected
 
 
+@pytest.mark.parametrize("parts", ["a", "=", "abcdefgh", "漢字。、", "é😀", "aB7+/", ["'", "'s", "s", " "], ["<|endoftext|>", "<|end", "a"]])
+def test_huge_texts_without_spaces_are_encoded_in_chunks(parts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        counter = tokens.TokenCounter(file.read(), chunk=2000, overlap=20)
+    library, longest = counter._tokenizer, []
+
+    class Watched:
+        def encode(self, text, **options):
+            longest.append(len(text))
+            return library.encode(text, **options)
+
+    counter._tokenizer = Watched()
+    text = "".join(random.Random(6).choices(parts, k=30_000))
+    assert counter.count(text) == len(library.encode(text, add_special_tokens=False))
+    assert max(longest) < 2 * counter.chunk
+
+
 def test_other_vocabularies_are_refused():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file, pytest.raises(ValueError):
         tokens.TokenCounter(file.read())
@@ -280,6 +301,31 @@ def test_archives_give_back_every_page(spark, scratch):
             assert (record.record_type, record.refers_to, bytes(record.payload)) == ("response", None, payload)
 
 
+def test_each_record_can_be_read_from_its_offset_alone(spark, scratch):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", f"page {i} " * 200) for i in range(40)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{scratch}/archives", archive_bytes=2000)
+    archives = sorted(Path(scratch, "archives").glob("*.warc.gz"))
+    assert len(archives) > 1
+    found = []
+    for archive in archives:
+        rest = archive.read_bytes()
+        assert gzip.decompress(rest)
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            record = member.decompress(rest)
+            assert not record or record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+            found += re.findall(rb"WARC-Record-ID: <urn:page:(\d+)>", record)
+            assert member.eof and len(found) <= 40
+            rest = member.unused_data
+    assert sorted(map(int, found)) == list(range(40))
+
+
+def test_no_pages_give_no_records(spark, scratch):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/archives")
+    assert warc.read_archives(spark, f"{scratch}/archives").isEmpty()
+
+
 def test_licences_by_sentence(spark):
     grant, keep = licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-keep"]
     rows = [
