@@ -102,7 +102,8 @@ class TokenCounter:
         while end < len(text):
             overlap, ahead_end = self.overlap + self.margin, end + self.chunk
             while True:
-                back = next((i for i, t in enumerate(known) if t.start >= end - overlap and self._apart(known, i)), 0)
+                early = (i for i in reversed(range(len(known))) if known[i].start <= end - overlap)
+                back = next((i for i in early if self._apart(known, i)), 0)
                 ahead = self._tokens(text, known[back].start, ahead_end)
                 splice = self._splice(known[back:], ahead, end - self.margin)
                 if splice:
