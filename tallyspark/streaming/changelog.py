@@ -16,12 +16,17 @@ Every ``compact_every`` batches the sink also folds the log into a snapshot,
 invisible to readers of the log itself). A reader then combines the newest
 complete snapshot with the batches after it, so the cost of a read stays bounded
 however long the stream runs.
+
+``CountLog`` does the same for plain counts, without running totals: each
+micro-batch writes the counts of its own rows, and ``read_totals`` adds them up.
+A batch then costs what its rows cost, however many keys came before, and Spark
+keeps no state for them. Such a log has a column ``added``.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,3 +95,48 @@ class ChangelogSink:
             spark = batch.sparkSession
             current = read_current(spark, self.path, self.keys, self.values, before=batch_id)
             current.write.parquet(f"{_snapshot_root(self.path)}/upto={batch_id}/attempt={attempt}")
+
+
+def has_running_totals(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a log that ``ChangelogSink`` began."""
+    fs, pattern = hadoop_path(spark, f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    return bool(fs.globStatus(pattern)) and "added" not in spark.read.parquet(path).columns
+
+
+def read_totals(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """``keys..., count``: the sums over all batches of a ``CountLog``.
+
+    Of a batch written more than once, one complete attempt counts. ``before``
+    leaves out snapshots of that batch and later ones.
+    """
+    upto, snapshot = latest_snapshot(spark, path, before) or (-1, None)
+    fs, pattern = hadoop_path(spark, f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    attempts = [status.getPath().getParent() for status in fs.globStatus(pattern) or []]
+    batches = {int(a.getParent().getName().partition("=")[2]): a.toString() for a in attempts}
+    folders = [folder for batch_id, folder in batches.items() if batch_id > upto]
+    added = spark.read.parquet(*folders, *([snapshot] if snapshot else []))
+    return added.groupBy(*keys).agg(F.sum("added").alias("count"))
+
+
+class CountLog:
+    """``foreachBatch`` function writing what each batch adds to the counts, and
+    a snapshot of all counts every ``compact_every`` batches.
+
+    ``counts`` turns the rows of a batch into ``keys..., count``.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], counts: Callable[[DataFrame], DataFrame], compact_every: int = 50):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.counts = counts
+        self.compact_every = compact_every
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        added = self.counts(batch).select(*self.keys, F.col("count").alias("added"))
+        added.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            totals = read_totals(batch.sparkSession, self.path, self.keys, before=batch_id)
+            totals.withColumnRenamed("count", "added").write.parquet(
+                f"{_snapshot_root(self.path)}/upto={batch_id}/attempt={attempt}"
+            )

@@ -6,8 +6,9 @@ stops, as a scheduled run would; ``every="1 minute"`` keeps it running).
 Progress lives in ``checkpoint_dir``, so a stopped query restarted with the
 same folders resumes where it left off.
 
-State: the running aggregates are kept in Spark's state store, one entry per
-key (word, window and word, or region). For large key sets use the RocksDB
+State: word counts need none, as each micro-batch writes what it adds and readers
+add that up. Regional averages, and hourly counts with a lateness bound, are kept
+in Spark's state store, one entry per key (region, or window and word). For large key sets use the RocksDB
 provider (``spark.sql.streaming.stateStore.providerClass``), which keeps
 state on local disk instead of the JVM heap; ``tallyspark.session`` sets it
 for the command-line jobs.
@@ -15,13 +16,15 @@ for the command-line jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.codes import department_number
 from tallyspark.operators.wordcount import word_occurrences
-from tallyspark.streaming.changelog import ChangelogSink, read_current
+from tallyspark.streaming.changelog import ChangelogSink, CountLog, has_running_totals, read_current, read_totals
 from tallyspark.streaming.sources import line_stream, register_stream
 from tallyspark.streaming.triggers import with_trigger
 
@@ -48,6 +51,31 @@ def _start(
     return with_trigger(writer, available_now, every).start()
 
 
+def _start_counts(
+    lines: DataFrame,
+    counts: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    checkpoint_dir: str,
+    available_now: bool,
+    keys: list[str],
+    values: list[str],
+    compact_every: int,
+    every: str | None,
+) -> StreamingQuery:
+    """Log what each batch adds; an output begun with running totals goes on with them."""
+    if has_running_totals(lines.sparkSession, output_dir):
+        return _start(counts(lines), output_dir, checkpoint_dir, available_now, keys, values, compact_every, every)
+    log = CountLog(output_dir, [*keys, *(v for v in values if v != "count")], counts, compact_every)
+    writer = lines.writeStream.foreachBatch(log).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, available_now, every).start()
+
+
+def _count_table(spark: SparkSession, output_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    if has_running_totals(spark, output_dir):
+        return read_current(spark, output_dir, keys, values)
+    return read_totals(spark, output_dir, [*keys, *(v for v in values if v != "count")])
+
+
 def running_word_counts(lines: DataFrame) -> DataFrame:
     """``word, count`` over a stream of lines; every delivered line counts."""
     return word_occurrences(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -80,14 +108,14 @@ def start_word_count_stream(
 ) -> StreamingQuery:
     """Running word count over the lines arriving in ``source_dir``."""
     lines = line_stream(spark, source_dir, max_files_per_trigger)
-    return _start(
-        running_word_counts(lines), output_dir, checkpoint_dir, available_now,
+    return _start_counts(
+        lines, running_word_counts, output_dir, checkpoint_dir, available_now,
         WORD_KEYS, WORD_VALUES, compact_every, every,
     )
 
 
 def word_count_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_current(spark, output_dir, WORD_KEYS, WORD_VALUES)
+    return _count_table(spark, output_dir, WORD_KEYS, WORD_VALUES)
 
 
 def start_windowed_word_count_stream(
@@ -103,22 +131,25 @@ def start_windowed_word_count_stream(
 ) -> StreamingQuery:
     """Hourly word counts by writing time; late lines update their own hour.
 
-    By default there is no watermark, so a line arriving days late still
-    counts; the price is that every (hour, word) entry stays in the state
-    store. ``max_lateness`` (e.g. "30 days") bounds that: hours older than the
-    watermark are dropped from state and lines for them are ignored.
+    By default a line arriving days late still counts. With ``max_lateness``
+    (e.g. "30 days"), lines for hours older than the watermark are ignored; the
+    later hours are then kept in the state store. An output folder keeps to one
+    of the two ways.
     """
     lines = line_stream(spark, source_dir, max_files_per_trigger)
     if max_lateness:
-        lines = lines.withWatermark("written_at", max_lateness)
-    return _start(
-        hourly_word_counts(lines), output_dir, checkpoint_dir, available_now,
+        return _start(
+            hourly_word_counts(lines.withWatermark("written_at", max_lateness)), output_dir, checkpoint_dir,
+            available_now, WINDOW_KEYS, WINDOW_VALUES, compact_every, every,
+        )
+    return _start_counts(
+        lines, hourly_word_counts, output_dir, checkpoint_dir, available_now,
         WINDOW_KEYS, WINDOW_VALUES, compact_every, every,
     )
 
 
 def windowed_word_count_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    table = read_current(spark, output_dir, WINDOW_KEYS, WINDOW_VALUES)
+    table = _count_table(spark, output_dir, WINDOW_KEYS, WINDOW_VALUES)
     return table.select("window_start", "window_end", "word", "count")
 
 

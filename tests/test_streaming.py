@@ -158,3 +158,30 @@ def test_a_half_written_snapshot_loses_no_key(spark, scratch):
     sink(batches[2], 2)
     sink(batches[3], 3)
     assert current() == {"a": 0, "b": 1, "c": 2, "d": 3}
+
+
+def test_word_counts_keep_no_state_and_count_a_repeated_batch_once(spark, scratch):
+    from tallyspark.streaming.changelog import CountLog, read_totals
+
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    _deliver(spark, [_line(1, "a b a", T0, T0)], src, LINE_SCHEMA)
+    for start in (sq.start_word_count_stream, sq.start_windowed_word_count_stream):
+        _run(start(spark, src, out + start.__name__, ckpt + start.__name__))
+        assert not os.path.exists(os.path.join(ckpt + start.__name__, "state"))
+    log = CountLog(out, ["word"], sq.running_word_counts, compact_every=2)
+    for i, text in enumerate(["a b", "a", "c a", "b"]):
+        for _ in range(2):  # each batch written again after a failure
+            log(spark.createDataFrame([(text,)], "value string"), i)
+    assert {r.word: r["count"] for r in read_totals(spark, out, ["word"]).collect()} == {"a": 3, "b": 2, "c": 1}
+
+
+def test_an_output_with_running_totals_goes_on_with_them(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    for i, text in enumerate(["a b", "a c"]):
+        _deliver(spark, [_line(i, text, T0, T0)], src, LINE_SCHEMA)
+        if i == 0:
+            counts = sq.running_word_counts(sq.line_stream(spark, src))
+            _run(sq._start(counts, out, ckpt, True, sq.WORD_KEYS, sq.WORD_VALUES))
+        else:
+            _run(sq.start_word_count_stream(spark, src, out, ckpt))
+    assert {r.word: r["count"] for r in sq.word_count_table(spark, out).collect()} == {"a": 2, "b": 1, "c": 1}
