department_mentions: hash only stretches that may start a name

Symptom: The query took 2765 JVM CPU seconds and 57 of GC per GB of input, far more than splitting the lines needs.
Evidence: One stage built 6.7 million stretches from 100,822 lines, one for each word and length of a name, copied the line's words for each, and shuffled them all (187 MB). Only about 75,000 were names.
Fix: Each word is first looked up in a broadcast table of the lengths of names that may start with it, which has a fixed upper size. Only stretches that pass are hashed, shuffled and compared with the names.
Effect: at 1 GB of input CPU 1851 -> 396 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 151 -> 13 s, peak JVM execution memory of a task 218 -> 219 MB; at 6 GB of input CPU 11226 -> 1354 s, shuffle 5.83 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 299 -> 19 s, peak JVM execution memory of a task 352 -> 353 MB; with hot keys, at 1 GB of input CPU 2024 -> 392 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 168 -> 11 s, peak JVM execution memory of a task 218 -> 219 MB.

@@ -1,9 +1,10 @@
 """Mentions of listed names in lines of text.
 
 Here a word is a run of letters, marks and digits, so punctuation may stand
-between the words of a name. Every stretch of a line that is as long as some name
-is looked up by a 128-bit hash of its words. Only stretches that are names travel
-on, and equal lines of a file are handled as one line with a count.
+between the words of a name. A stretch of a line is looked up by a 128-bit hash of
+its words, but only if some name of that length may start with its first word. Most
+words start no name, so few stretches are hashed and shuffled. Equal lines of a file
+are handled as one line with a count.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from tallyspark.session import scratch_path
 
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 _LINE = ["file", "line_1", "line_2"]
+_STARTS = 65_536
 
 
 def _words(text: str) -> Column:
@@ -25,6 +27,11 @@ def _hashes(value: Column, prefix: str) -> list[Column]:
     return [F.xxhash64(F.lit(seed), value).alias(f"{prefix}_{seed}") for seed in (1, 2)]
 
 
+def _start(word: Column) -> Column:
+    """One of ``_STARTS`` numbers for a first word, so that a list of them stays small."""
+    return F.pmod(F.xxhash64(word), F.lit(_STARTS)).alias("start")
+
+
 def name_mentions(lines: DataFrame, names: DataFrame, name_col: str, text: str = "value", file_col: str = "path") -> DataFrame:
     """``name, n_mentions, n_books`` for every name that a line holds word for word.
 
@@ -39,21 +46,25 @@ def name_mentions(lines: DataFrame, names: DataFrame, name_col: str, text: str =
     path = scratch_path(spark, "names")
     distinct = names.select(_words(name_col).alias("words")).where(F.size("words") > 0).distinct()
     distinct.select(
-        F.array_join("words", " ").alias("name"), F.size("words").alias("n"), *_hashes(F.col("words"), "name")
+        F.array_join("words", " ").alias("name"),
+        F.size("words").alias("n"),
+        _start(F.get("words", F.lit(0))),
+        *_hashes(F.col("words"), "name"),
     ).write.parquet(path)
     known = spark.read.parquet(path)
-    lengths = [row.n for row in known.select("n").distinct().collect()]
+    starts = known.select("start", "n").distinct()
 
     split = lines.select(F.col(file_col).alias("file"), *_hashes(F.col(text), "line"), _words(text).alias("words"))
-    by_length = split.select("*", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("n"))
-    stretch = lambda first: F.struct(
-        first.alias("first"), *_hashes(F.slice("words", first, F.col("n")), "name")
-    )
-    stretches = by_length.where(F.size("words") >= F.col("n")).select(
-        *_LINE, "n", F.inline(F.transform(F.sequence(F.lit(1), F.size("words") - F.col("n") + 1), stretch))
+    # The plain posexplode would add a filter that splits every line a second time.
+    placed = split.select("*", F.posexplode_outer("words").alias("first", "word"))
+    stretches = (
+        placed.withColumn("start", _start(F.col("word")))
+        .join(F.broadcast(starts), "start")
+        .where(F.col("first") + F.col("n") <= F.size("words"))
+        .select(*_LINE, "n", "first", *_hashes(F.slice("words", F.col("first") + 1, F.col("n")), "name"))
     )
     found = (
-        stretches.join(known, ["n", "name_1", "name_2"])
+        stretches.join(known.drop("start"), ["n", "name_1", "name_2"])
         .groupBy(*_LINE, "name", "first", (F.col("first") + F.col("n")).alias("after"))
         .agg(F.count("*").alias("copies"))
     )
