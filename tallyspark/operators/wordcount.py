word_pairs: count each word's totals on the lines, not on shuffled pairs

Symptom: On 100,822 lines (6 MB as Parquet) the query wrote and read 104 MB of shuffle data, about 17 times its input.
Evidence: The pairs were needed four times: for the result, the totals of first and of second words, and the grand total. The plan had slightly different filters in each place, so Spark read the lines, made the pairs and shuffled them four times, 17 MB each.
Fix: One pass over the lines counts how often each word comes first and second in a pair. These totals are written to the scratch folder and joined to the pairs, which are now made once. Spark broadcasts the totals only if they are below its own size limit.
Effect: at 1 GB of input CPU 1630 -> 656 s, shuffle 6.59 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.83 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8312 -> 2846 s, shuffle 34.30 -> 12.65 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 4.90 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1547 -> 674 s, shuffle 6.59 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.83 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.times import utc_day
 from tallyspark.functions.words import split_on_whitespace, words, words_in_pieces
+from tallyspark.session import scratch_path
 
 
 def word_occurrences(
@@ -199,23 +200,30 @@ def word_pairs(df: DataFrame, text: str = "value") -> DataFrame:
     """``first_word, second_word, count, lift`` for words side by side in a line.
 
     ``lift`` is how many times more often the pair occurs than it would if
-    first and second words were drawn independently. The totals per word come
-    from the pair counts, so the lines are read and split once.
+    first and second words were drawn independently.
+
+    The totals per word are counted on the lines, which costs one more pass but
+    shuffles each word and not each pair. They are written to the shared scratch
+    folder, so that they are counted once for both joins and Spark knows their size.
     """
+    spark = df.sparkSession
     line = df.select(words(text).alias("line"))
-    later = F.slice("line", F.lit(2), F.greatest(F.size("line") - 1, F.lit(0)))
-    side_by_side = F.transform(
-        later, lambda word, i: F.struct(F.get("line", i).alias("first_word"), word.alias("second_word"))
-    )
+    placed = line.select("line", F.posexplode_outer("line").alias("i", "word"))
+    path = scratch_path(spark, "word-totals")
+    placed.where(F.col("word").isNotNull()).groupBy("word").agg(
+        F.count_if(F.col("i") < F.size("line") - 1).alias("n_first"), F.count_if(F.col("i") > 0).alias("n_second")
+    ).write.parquet(path)
+    totals = spark.read.parquet(path)
+    firsts = totals.select(F.col("word").alias("first_word"), F.col("n_first").cast("double"))
+    seconds = totals.select(F.col("word").alias("second_word"), F.col("n_second").cast("double"))
+    total = totals.agg(F.sum("n_first").cast("double")).scalar()
+
     pairs = (
-        line.select(F.explode_outer(side_by_side).alias("pair"))
-        .where(F.col("pair").isNotNull())
-        .groupBy("pair.first_word", "pair.second_word")
+        placed.select(F.col("word").alias("first_word"), F.get("line", F.col("i") + 1).alias("second_word"))
+        .where(F.col("second_word").isNotNull())
+        .groupBy("first_word", "second_word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    firsts = pairs.groupBy("first_word").agg(F.sum("count").cast("double").alias("n_first"))
-    seconds = pairs.groupBy("second_word").agg(F.sum("count").cast("double").alias("n_second"))
-    total = pairs.agg(F.sum("count").cast("double")).scalar()
     return (
         pairs.join(firsts, "first_word")
         .join(seconds, "second_word")

@@ -167,3 +167,19 @@ def test_word_count_of_matches_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "value string")
     got = [r.n for r in df.select(word_count_of("value").alias("n")).collect()]
     assert got == [len(python_words(t or "")) for t in texts]
+
+
+def test_word_pairs_of_odd_lines(spark):
+    texts = [" a  a a", "a b", "a b", "b", "", " \t", None, "\u00a0 a"]
+    got = wc.word_pairs(spark.createDataFrame([(t,) for t in texts], "value string"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("a", "a", 2, 2 * 5 / (4 * 3)),
+        ("a", "b", 2, 2 * 5 / (4 * 2)),
+        ("\u00a0", "a", 1, 1 * 5 / (1 * 3)),
+    }
+    assert wc.word_pairs(spark.createDataFrame([("a",), (None,)], "value string")).isEmpty()
+
+
+def test_word_pairs_are_made_and_shuffled_once_for_both_totals(spark):
+    plan = wc.word_pairs(spark.createDataFrame([("a b",)], "value string"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate") == 1 and plan.count("Exchange hashpartitioning(first_word#") <= 2
